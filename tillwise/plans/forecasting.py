@@ -221,11 +221,12 @@ FROM prepared_sales GROUP BY store_id HAVING count(*) < 60
 """)
 
 
-def _baseline_ctes(history: str, horizon: int, prefix: str) -> str:
+def baseline_ctes(history: str, horizon: int, prefix: str) -> str:
     """Reference baseline fit and forecast over a history CTE (columns store_id, sales_date, sales)."""
     return f"""
 {prefix}_level AS (
   SELECT store_id, coalesce(avg(sales::DOUBLE) FILTER (WHERE sales > 0), 'NaN'::DOUBLE) AS mean,
+    sum(sales) FILTER (WHERE sales > 0) AS psum,
     coalesce(stddev_samp(sales::DOUBLE) FILTER (WHERE sales > 0), 'NaN'::DOUBLE) AS std,
     count(*) FILTER (WHERE sales > 0) AS n, max(sales_date) AS last_date
   FROM {history} GROUP BY store_id
@@ -238,7 +239,7 @@ def _baseline_ctes(history: str, horizon: int, prefix: str) -> str:
   SELECT l.store_id, (l.last_date + h.i::INT)::DATE AS forecast_date,
     CASE WHEN l.n = 0 THEN 'NaN'::DOUBLE ELSE greatest(coalesce(w.wmean, l.mean), 0.0) END AS predicted_sales,
     l.std * 1.96 / sqrt(l.n::DOUBLE) AS margin,
-    w.wsum, w.wn, l.n
+    coalesce(w.wsum, l.psum) AS wsum, coalesce(w.wn, l.n) AS wn, l.n
   FROM {prefix}_level l CROSS JOIN range(1, {horizon + 1}) h(i)
   LEFT JOIN {prefix}_weekday w ON w.store_id = l.store_id AND w.dow = isodow((l.last_date + h.i::INT)::DATE)
 )"""
@@ -249,7 +250,7 @@ eligible AS (
   SELECT * FROM prepared_sales WHERE store_id IN (SELECT store_id FROM prepared_sales GROUP BY store_id HAVING count(*) >= 60)
 )"""
 
-BASELINE_FORECAST_SQL = with_ctes(ELIGIBLE + "," + _baseline_ctes("eligible", 42, "b"), """
+BASELINE_FORECAST_SQL = with_ctes(ELIGIBLE + "," + baseline_ctes("eligible", 42, "b"), """
 SELECT store_id, forecast_date, predicted_sales, greatest(predicted_sales - margin, 0.0) AS lower_bound,
   predicted_sales + margin AS upper_bound, 95.0::DOUBLE AS confidence_level
 FROM b_forecast
@@ -258,7 +259,7 @@ FROM b_forecast
 BACKTEST = ELIGIBLE + """,
 ranked AS (SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY sales_date DESC) AS pos FROM eligible),
 train AS (SELECT * FROM ranked WHERE pos > 14),
-holdout AS (SELECT * FROM ranked WHERE pos <= 14),""" + _baseline_ctes("train", 14, "t") + """,
+holdout AS (SELECT * FROM ranked WHERE pos <= 14),""" + baseline_ctes("train", 14, "t") + """,
 backtest AS (
   SELECT h.store_id, min(h.sales_date) AS holdout_start, max(h.sales_date) AS holdout_end,
     count(f.predicted_sales) AS matched_days,
