@@ -22,21 +22,24 @@ def file_order() -> Column:
 def collapse_copies(feed: DataFrame) -> DataFrame:
     """One row per landed line with ``copies`` = how many times it was landed.
 
-    A map-side partial aggregate: hot groups of copies shrink before the shuffle.
+    Copies are equal in every column, so grouping by all columns is grouping
+    by line; the count-only buffer keeps this a hash aggregate with map-side
+    combining, so hot groups of copies shrink before the shuffle.
     """
-    value_cols = [c for c in feed.columns if c not in ("src_file", "src_line")]
-    return feed.groupBy("src_file", "src_line").agg(
-        *[F.any_value(c).alias(c) for c in value_cols], F.count(F.lit(1)).alias("copies")
-    ).select(*feed.columns, "copies")
+    return feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def first_in_file_order(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Mark each collapsed row that is the first of its key in file order.
 
-    Keys compare null-safe (null equals null). The earliest position per key is
-    a partial aggregate; the join back lets adaptive execution split a hot key.
+    Adds ``is_first`` and ``key_rows`` (input rows sharing the key). Keys
+    compare null-safe (null equals null). The earliest position per key is a
+    partial aggregate; the join back lets adaptive execution split a hot key.
+    Because it also sums ``copies``, the aggregate runs on the collapsed lines
+    (reusing their shuffle) rather than on a second read of the feed.
     """
-    first = rows.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(F.min(file_order()).alias("_first"))
+    first = rows.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(
+        F.min(file_order()).alias("_first"), F.sum("copies").alias("key_rows"))
     cond = [rows[k].eqNullSafe(first[f"_k_{k}"]) for k in keys]
     return rows.join(first, cond, "inner").withColumn("is_first", file_order() == F.col("_first")).drop(
         "_first", *[f"_k_{k}" for k in keys]

@@ -36,7 +36,8 @@ SALES_STRUCTURAL = [
     "invalid_promo_flag", "invalid_school_holiday_flag", "invalid_state_holiday",
 ]
 
-HIT_COLUMNS = ["table_name", "src_file", "src_line", "received_at", "copies", "issue_type", "field", "severity", "n"]
+HIT_COLUMNS = ["table_name", "src_file", "src_line", "received_at", "copies", "issue_type", "field", "severity", "n",
+               "line_errors"]
 
 
 def _issue(cond: Column, issue_type: str, field: str, severity: str = "error") -> Column:
@@ -52,26 +53,47 @@ def _flag_rules(column: str, invalid_type: str) -> list[Column]:
     ]
 
 
-def _explode_hits(rows: DataFrame, table: str, row_issues: Column, dup_issue: Column) -> DataFrame:
+def _explode_hits(rows: DataFrame, table: str, row_issues: Column, dup_issue: Column,
+                  extra_issue: Column | None = None) -> DataFrame:
     """One hit per (line, rule) with n = input rows carrying it.
 
     A row rule hits every copy of a line. The duplicate rule hits every copy
     except the first one of a key, which is the earliest line's first copy.
+    ``line_errors`` (input rows of the line with an error of the table's own
+    rules) rides on the line's first hit only, so one aggregate over hits
+    yields both issue counts and error rows. ``extra_issue`` (the
+    referential check) counts as an issue but not as an own-rule error.
     """
     with_n = F.transform(row_issues, lambda i: i.withField("n", F.col("copies")))
     dup_n = F.col("copies") - F.when(F.col("is_first"), 1).otherwise(0)
-    dup = F.when(dup_n > 0, dup_issue.withField("n", dup_n))
-    all_issues = F.filter(F.concat(with_n, F.array(dup)), lambda i: i.isNotNull())
+    dup = F.when((F.col("key_rows") > 1) & (dup_n > 0), dup_issue.withField("n", dup_n))
+    own = F.filter(F.concat(with_n, F.array(dup)), lambda i: i.isNotNull())
+    line_errors = F.aggregate(own, F.lit(0).cast("bigint"),
+                              lambda acc, i: F.greatest(acc, F.when(i["severity"] == "error", i["n"]).otherwise(0)))
+    issues = own if extra_issue is None else F.filter(
+        F.concat(own, F.array(F.when(extra_issue.isNotNull(), extra_issue.withField("n", F.col("copies"))))),
+        lambda i: i.isNotNull())
     hits = rows.select(F.lit(table).alias("table_name"), "src_file", "src_line", "received_at", "copies",
-                       F.explode(all_issues).alias("i"))
-    return hits.select(*HIT_COLUMNS[:5], "i.issue_type", "i.field", "i.severity", F.col("i.n").cast("bigint").alias("n"))
+                       line_errors.alias("_line_errors"), F.posexplode(issues).alias("_pos", "i"))
+    return hits.select(*HIT_COLUMNS[:5], "i.issue_type", "i.field", "i.severity", F.col("i.n").cast("bigint").alias("n"),
+                       F.when(F.col("_pos") == 0, F.col("_line_errors")).otherwise(F.lit(0)).cast("bigint").alias("line_errors"))
 
 
-def sales_hits(feed: DataFrame, date_span: tuple[dt.date, dt.date] = SALES_DATE_SPAN,
+def sales_hits(feed: DataFrame, store_feed: DataFrame | None = None,
+               date_span: tuple[dt.date, dt.date] = SALES_DATE_SPAN,
                outlier_threshold: int = SALES_OUTLIER_THRESHOLD) -> DataFrame:
-    """Issue hits of the daily-sales rule catalogue."""
+    """Issue hits of the daily-sales rule catalogue.
+
+    With ``store_feed`` the referential check (store absent from the store
+    file) is evaluated in the same pass over the sales lines.
+    """
     rows = collapse_copies(feed).withColumn("_date", parse_exact_date(F.col("Date")))
     rows = first_in_file_order(rows, ["Store", "_date"])
+    missing_store = None
+    if store_feed is not None:
+        known = store_feed.select(F.col("Store").alias("_known")).filter(F.col("_known").isNotNull()).distinct()
+        rows = rows.join(known, rows["Store"] == known["_known"], "left")
+        missing_store = _issue(F.col("Store").isNotNull() & F.col("_known").isNull(), "missing_store_reference", "Store")
     date, dow, sales, customers, is_open = (F.col(c) for c in ("_date", "DayOfWeek", "Sales", "Customers", "Open"))
     rules = [
         _issue(F.col("Store").isNull(), "missing_required_field", "Store"),
@@ -96,7 +118,7 @@ def sales_hits(feed: DataFrame, date_span: tuple[dt.date, dt.date] = SALES_DATE_
     row_issues = F.filter(F.array(*rules), lambda i: i.isNotNull())
     dup = F.struct(F.lit("duplicate_record").alias("issue_type"), F.lit("Store/Date").alias("field"),
                    F.lit("error").alias("severity"))
-    return _explode_hits(rows, "sales", row_issues, dup)
+    return _explode_hits(rows, "sales", row_issues, dup, missing_store)
 
 
 def store_hits(feed: DataFrame) -> DataFrame:
@@ -147,7 +169,8 @@ def referential_hits(sales_feed: DataFrame, store_feed: DataFrame) -> DataFrame:
     return missing.select(
         F.lit("sales").alias("table_name"), "src_file", "src_line", "received_at", "copies",
         F.lit("missing_store_reference").alias("issue_type"), F.lit("Store").alias("field"),
-        F.lit("error").alias("severity"), F.col("copies").cast("bigint").alias("n"), "Store",
+        F.lit("error").alias("severity"), F.col("copies").cast("bigint").alias("n"),
+        F.lit(0).cast("bigint").alias("line_errors"), "Store",
     )
 
 
@@ -176,30 +199,29 @@ def issue_category(table: Column, issue_type: Column) -> Column:
     )
 
 
-def validation_results(sales_feed: DataFrame, store_feed: DataFrame, sales_hit: DataFrame,
-                       store_hit: DataFrame, ref_hit: DataFrame) -> DataFrame:
+def issue_totals(hits: DataFrame) -> DataFrame:
+    """Issues and own-rule error rows per (table, issue type, field, severity): one small aggregate."""
+    return hits.groupBy("table_name", "issue_type", "field", "severity").agg(
+        F.sum("n").alias("issues"), F.sum("line_errors").alias("error_rows"))
+
+
+def validation_results(sales_feed: DataFrame, store_feed: DataFrame, totals: DataFrame) -> DataFrame:
     """Per-table totals: rows, valid rows, error rows, errors, warnings, error rate.
 
-    Each referential issue takes one more sales row off the valid count
-    (floored at 0), even when that row already had an error.
+    ``totals`` is :func:`issue_totals` of all hits. Each referential issue
+    takes one more sales row off the valid count (floored at 0), even when
+    that row already had an error.
     """
-    def own(hit: DataFrame) -> DataFrame:
-        per_line = hit.groupBy("table_name", "src_file", "src_line").agg(
-            F.max(F.when(F.col("severity") == "error", F.col("n"))).alias("err_rows"))
-        return per_line.groupBy("table_name").agg(F.sum("err_rows").alias("error_rows"))
-
-    def counts(hit: DataFrame) -> DataFrame:
-        return hit.groupBy("table_name").agg(
-            F.sum(F.when(F.col("severity") == "error", F.col("n"))).alias("error_count"),
-            F.sum(F.when(F.col("severity") == "warning", F.col("n"))).alias("warning_count"),
-            F.sum(F.when(F.col("issue_type") == "missing_store_reference", F.col("n"))).alias("ref_count"),
-        )
-
-    totals = sales_feed.agg(F.lit("sales").alias("table_name"), F.count(F.lit(1)).alias("total_rows")).unionByName(
+    per_table = totals.groupBy("table_name").agg(
+        F.sum("error_rows").alias("error_rows"),
+        F.sum(F.when(F.col("severity") == "error", F.col("issues"))).alias("error_count"),
+        F.sum(F.when(F.col("severity") == "warning", F.col("issues"))).alias("warning_count"),
+        F.sum(F.when(F.col("issue_type") == "missing_store_reference", F.col("issues"))).alias("ref_count"),
+    )
+    rows = sales_feed.agg(F.lit("sales").alias("table_name"), F.count(F.lit(1)).alias("total_rows")).unionByName(
         store_feed.agg(F.lit("stores").alias("table_name"), F.count(F.lit(1)).alias("total_rows")))
-    all_hits = sales_hit.select(*HIT_COLUMNS).unionByName(store_hit.select(*HIT_COLUMNS)).unionByName(ref_hit.select(*HIT_COLUMNS))
-    own_rows = own(sales_hit.select(*HIT_COLUMNS).unionByName(store_hit.select(*HIT_COLUMNS)))
-    joined = totals.join(own_rows, "table_name", "left").join(counts(all_hits), "table_name", "left")
+    joined = rows.join(per_table, "table_name", "left")
+
     def z(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
@@ -213,11 +235,11 @@ def validation_results(sales_feed: DataFrame, store_feed: DataFrame, sales_hit:
     )
 
 
-def validation_report(all_hits: DataFrame, results: DataFrame) -> DataFrame:
+def validation_report(totals: DataFrame, results: DataFrame) -> DataFrame:
     """Issue counts by table, severity and generic category with the table's success rate."""
-    counted = all_hits.groupBy(
+    counted = totals.groupBy(
         "table_name", "severity", issue_category(F.col("table_name"), F.col("issue_type")).alias("category")
-    ).agg(F.sum("n").cast("bigint").alias("issues")).filter(F.col("issues") > 0)
+    ).agg(F.sum("issues").cast("bigint").alias("issues")).filter(F.col("issues") > 0)
     rate = results.select(
         "table_name",
         F.when(F.col("total_rows") > 0, F.col("valid_rows") / F.col("total_rows") * 100.0).otherwise(F.lit(0.0)).alias("success_rate"),

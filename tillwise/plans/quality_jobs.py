@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import clean, quality
+from tillwise.operators.feed import repeat_rows
 from tillwise.plans.reference_sql import NORMALIZED_SALES, NORMALIZED_STORES, with_ctes
 from tillwise.sources import tables
 
@@ -13,9 +14,10 @@ def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.sales_feed(spark, data_dir), tables.store_feed(spark, data_dir)
 
 
-def all_issue_hits(sales_feed: DataFrame, store_feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (quality.sales_hits(sales_feed), quality.store_hits(store_feed),
-            quality.referential_hits(sales_feed, store_feed))
+def all_issue_hits(sales_feed: DataFrame, store_feed: DataFrame) -> DataFrame:
+    """Sales hits (referential check included) and store hits in one frame."""
+    return quality.sales_hits(sales_feed, store_feed).select(*quality.HIT_COLUMNS).unionByName(
+        quality.store_hits(store_feed).select(*quality.HIT_COLUMNS))
 
 
 def sales_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,29 +39,22 @@ def store_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referential_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = quality.referential_hits(*_feeds(spark, data_dir))
-    from tillwise.operators.feed import repeat_rows
-
     return repeat_rows(hits, "n").select("src_file", "src_line", hits["Store"].alias("store"), "issue_type", "severity")
 
 
 def validation_result(spark: SparkSession, data_dir: str) -> DataFrame:
     sf, tf = _feeds(spark, data_dir)
-    return quality.validation_results(sf, tf, *all_issue_hits(sf, tf))
-
-
-def _union_hits(hits: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
-    cols = quality.HIT_COLUMNS
-    return hits[0].select(*cols).unionByName(hits[1].select(*cols)).unionByName(hits[2].select(*cols))
+    return quality.validation_results(sf, tf, quality.issue_totals(all_issue_hits(sf, tf)))
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     sf, tf = _feeds(spark, data_dir)
-    hits = all_issue_hits(sf, tf)
-    return quality.validation_report(_union_hits(hits), quality.validation_results(sf, tf, *hits))
+    totals = quality.issue_totals(all_issue_hits(sf, tf))
+    return quality.validation_report(totals, quality.validation_results(sf, tf, totals))
 
 
 def issue_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.issue_samples(_union_hits(all_issue_hits(*_feeds(spark, data_dir))))
+    return quality.issue_samples(all_issue_hits(*_feeds(spark, data_dir)))
 
 
 def quality_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
