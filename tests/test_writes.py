@@ -71,7 +71,21 @@ def test_window_refresh_equals_full_rebuild(spark, sf01):
     full = _wh(spark)
     loading.refresh_marts(full, sales).collect()
     for table in (loading.DAILY, loading.WEEKLY, loading.MONTHLY):
-        assert rows_of(wh.read(table).collect(), 6) == rows_of(full.read(table).collect(), 6), table
+        got, want = wh.read(table).drop("updated_at"), full.read(table).drop("updated_at")
+        assert rows_of(got.collect(), 6) == rows_of(want.collect(), 6), table
+
+
+def test_refresh_stamps_only_changed_rows(spark, sf01):
+    sales = clean.normalize_sales(tables.sales_feed(spark, sf01))
+    wh = _wh(spark)
+    loading.refresh_marts(wh, sales).collect()
+    before = {(r["store_id"], r["kpi_date"]): r["updated_at"] for r in wh.read(loading.DAILY).collect()}
+    day = dt.date(2015, 3, 12)
+    changed = sales.withColumn("sales", F.when(F.col("sales_date") == day, F.col("sales") + 1).otherwise(F.col("sales")))
+    loading.refresh_window(wh, changed, day, day)
+    after = {(r["store_id"], r["kpi_date"]): r["updated_at"] for r in wh.read(loading.DAILY).collect()}
+    moved = {k for k in after if after[k] != before.get(k)}
+    assert moved and all(k[1] == day for k in moved)
 
 
 def test_refresh_reports_rows_per_mart(spark, sf01):
@@ -190,3 +204,28 @@ def test_publication_commits_together_and_reruns(spark, sf01):
     assert wh.read(publication.EVALUATIONS).count() == 2
     warnings = wh.read(publication.WARNINGS)
     assert warnings.filter("is_active").count() == warnings.count() / 2
+
+
+def test_grants_are_added_once_and_only_for_known_parents(spark, sf01):
+    from tillwise.operators.access import grant_store_access
+    from tillwise.plans import marts
+
+    users, grants = tables.user_profiles(spark, sf01), tables.store_access(spark, sf01)
+    stores = marts.normalized_stores(spark, sf01)
+    user = users.orderBy("user_id").first()["user_id"]
+    store = stores.orderBy("store_id").first()["store_id"]
+    req = spark.createDataFrame([(user, store), (user, 999999), ("nobody", store)], "user_id string, store_id bigint")
+    once = grant_store_access(grants, users, stores, req, dt.datetime(2016, 1, 1))
+    twice = grant_store_access(once, users, stores, req, dt.datetime(2016, 1, 2))
+    assert once.count() == twice.count() <= grants.count() + 1
+    assert once.filter((F.col("user_id") == user) & (F.col("store_id") == store)).count() == 1
+
+
+def test_first_available_source(spark, sf01):
+    from tillwise.sources.tables import first_available
+
+    empty = tempfile.mkdtemp(prefix="empty-src-") + "/t"
+    spark.createDataFrame([], "Store bigint, Sales int").write.parquet(empty)
+    got = first_available(spark, [("/no/such/path", {"store_id": "x"}), (empty, {"store_id": "Store"}),
+                                  (f"{sf01}/sales_feed.parquet", {"store_id": "Store", "sales": "Sales"})])
+    assert got.columns == ["store_id", "sales"] and got.count() > 0

@@ -82,3 +82,17 @@ def scoped_totals(users: DataFrame, grants: DataFrame, per_store: DataFrame, sum
     out_cols = sums + (["store_count"] if count_stores else [])
     result = users.select("user_id").join(admin_rows.unionByName(user_rows), "user_id", "left")
     return result.select("user_id", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in out_cols])
+
+
+def grant_store_access(grants: DataFrame, users: DataFrame, stores: DataFrame, requested: DataFrame,
+                       created_at) -> DataFrame:
+    """Grants after adding ``requested`` (user_id, store_id) pairs.
+
+    A pair is added only when its user and store exist and it is not granted
+    yet, so re-running the same request changes nothing.
+    """
+    valid = requested.select("user_id", "store_id").distinct() \
+        .join(users.select("user_id"), "user_id", "left_semi") \
+        .join(stores.select("store_id"), "store_id", "left_semi") \
+        .join(grants.select("user_id", "store_id"), ["user_id", "store_id"], "left_anti")
+    return grants.unionByName(valid.withColumn("created_at", F.lit(created_at).cast("timestamp")).select(*grants.columns))
