@@ -8,8 +8,12 @@ _ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def parse_exact_date(text: Column) -> Column:
-    """Date of an exact ``YYYY-MM-DD`` text naming a real calendar day, else null."""
-    return F.when(text.rlike(_ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    """Date of an exact ``YYYY-MM-DD`` text naming a real calendar day, else null.
+
+    The pattern admits only the exact shape; the cast then rejects impossible
+    days such as February 30 (and is cheaper than a pattern-based parser).
+    """
+    return F.when(text.rlike(_ISO_DATE_PATTERN), text.try_cast("date"))
 
 
 def iso_weekday(day: Column) -> Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.baseline import nan_mean
 
 METRICS = ("mape", "rmse", "mae")
 MAPE_THRESHOLD = 15.0
