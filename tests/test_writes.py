@@ -33,7 +33,6 @@ def test_log_position_taken_is_a_conflict(spark, monkeypatch):
     wh.commit({"a": spark.range(1)})
     other = Warehouse(spark, wh.root)
     # Both writers see one entry; the second to create position 1 loses.
-    monkeypatch.setattr(other, "_entries", lambda: wh._entries())
     wh.commit({"a": spark.range(2)})
     real_list = other._fs.listStatus
     stale = list(real_list(other._path(f"{wh.root}/_log")))[:1]
@@ -42,6 +41,18 @@ def test_log_position_taken_is_a_conflict(spark, monkeypatch):
         other._append_log({"tables": {}})
 
 
+def test_snapshots_keep_state_and_batches(spark, monkeypatch):
+    from tillwise.sources import warehouse
+
+    monkeypatch.setattr(warehouse, "SNAPSHOT_EVERY", 3)
+    wh = _wh(spark)
+    for i in range(7):
+        wh.commit({"t": {f"p{i}": spark.range(1)}}, replace=False, stream="s", batch=i)
+    assert any(n.endswith(".snapshot.json") for n in wh._log_names())
+    assert wh.committed_batches("s") == set(range(7))
+    assert sorted(wh.partitions("t")) == [f"p{i}" for i in range(7)] and wh.read("t").count() == 7
+
+
 def test_replayed_stream_batch_is_recognised(spark):
     wh = _wh(spark)
     wh.commit({"t": {"p": spark.range(2)}}, replace=False, stream="s", batch=7)
