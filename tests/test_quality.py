@@ -13,6 +13,7 @@ CASES = [
     ("validation_result", q.validation_result, q.VALIDATION_RESULT_SQL),
     ("validation_report", q.validation_report, q.VALIDATION_REPORT_SQL),
     ("quality_dashboard", q.quality_dashboard, q.QUALITY_DASHBOARD_SQL),
+    ("issues_by_file", q.issues_by_file, q.ISSUES_BY_FILE_SQL),
     ("constraint_violations", q.constraint_violations, q.CONSTRAINT_VIOLATIONS_SQL),
 ]
 

@@ -332,3 +332,22 @@ def assert_no_violations(violations: DataFrame) -> None:
     bad = [(r["constraint_name"], r["violations"]) for r in violations.filter(F.col("violations") > 0).collect()]
     if bad:
         raise ConstraintViolation(f"constraint violations: {bad}")
+
+
+def issues_by_file(sales_feed: DataFrame, store_feed: DataFrame, hits: DataFrame) -> DataFrame:
+    """Issue counts per landed file of both feeds, to find the store systems that send bad files.
+
+    One row per (table_name, src_file) of the feeds, files without issues
+    included: input rows (copies counted), error and warning issues, and
+    rows with an error of the table's own rules.
+    """
+    files = sales_feed.groupBy("src_file").agg(F.count(F.lit(1)).alias("total_rows")).withColumn(
+        "table_name", F.lit("sales")).unionByName(
+        store_feed.groupBy("src_file").agg(F.count(F.lit(1)).alias("total_rows")).withColumn("table_name", F.lit("stores")))
+    per_file = hits.groupBy("table_name", "src_file").agg(
+        F.sum(F.when(F.col("severity") == "error", F.col("n"))).alias("error_count"),
+        F.sum(F.when(F.col("severity") == "warning", F.col("n"))).alias("warning_count"),
+        F.sum("line_errors").alias("error_rows"))
+    joined = files.join(per_file, ["table_name", "src_file"], "left")
+    return joined.select("table_name", "src_file", "total_rows",
+                         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("error_count", "warning_count", "error_rows")])

@@ -57,6 +57,11 @@ def issue_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.issue_samples(all_issue_hits(*_feeds(spark, data_dir)))
 
 
+def issues_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    sf, tf = _feeds(spark, data_dir)
+    return quality.issues_by_file(sf, tf, all_issue_hits(sf, tf))
+
+
 def quality_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     sf, tf = _feeds(spark, data_dir)
     return quality.quality_dashboard(sf, "sales_feed", ("Date",)).unionByName(quality.quality_dashboard(tf, "store_feed"))
@@ -289,3 +294,18 @@ FROM (SELECT *, row_number() OVER (PARTITION BY table_name, severity
       FROM all_issues)
 WHERE rank <= 10
 """)
+
+ISSUES_BY_FILE_SQL = with_ctes(ALL_ISSUES, """
+SELECT f.table_name, f.src_file, f.total_rows,
+  coalesce(count(a.issue_type) FILTER (WHERE a.severity = 'error'), 0)::BIGINT AS error_count,
+  coalesce(count(a.issue_type) FILTER (WHERE a.severity = 'warning'), 0)::BIGINT AS warning_count,
+  coalesce((SELECT count(*) FROM (
+     SELECT DISTINCT src_file, src_line, rn FROM sales_issue_rows WHERE severity = 'error' AND f.table_name = 'sales'
+     UNION ALL
+     SELECT DISTINCT src_file, src_line, rn FROM store_issue_rows WHERE severity = 'error' AND f.table_name = 'stores') e
+   WHERE e.src_file = f.src_file), 0)::BIGINT AS error_rows
+FROM (SELECT 'sales' AS table_name, src_file, count(*) AS total_rows FROM sales_feed GROUP BY src_file
+      UNION ALL SELECT 'stores', src_file, count(*) FROM store_feed GROUP BY src_file) f
+LEFT JOIN all_issues a ON a.table_name = f.table_name AND a.src_file = f.src_file
+GROUP BY f.table_name, f.src_file, f.total_rows
+""")
