@@ -1,6 +1,6 @@
 import pytest
 
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 from tillwise.plans import forecasting as f
 
 CASES = [

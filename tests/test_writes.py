@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import rows_of
+from tests.sql_check import rows_of
 from tillwise.operators import clean, kpis, quality
 from tillwise.plans import loading, publication
 from tillwise.sources import tables

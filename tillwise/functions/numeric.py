@@ -1,6 +1,6 @@
-"""Exact money arithmetic: decimal ratios rounded half away from zero."""
+"""Exact money arithmetic and small helpers for one-row summaries."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,3 +33,17 @@ def clip(value: Column, low, high) -> Column:
 def flag01(value: Column, default: int) -> Column:
     """0/1 flag: null to ``default``, then clamp into 0..1."""
     return clip(F.coalesce(value, F.lit(default)), 0, 1)
+
+
+def stack_counts(parts: list[tuple[str, DataFrame]], label: str, value: str) -> DataFrame:
+    """Union one-row, one-column frames into (label, value) rows, one per named part."""
+    out = None
+    for name, df in parts:
+        row = df.select(F.lit(name).alias(label), F.col(df.columns[0]).cast("bigint").alias(value))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def one_row(long: DataFrame, label: str, value: str, names: list[str]) -> DataFrame:
+    """Pivot (label, value) rows into a single row with one column per name, in order."""
+    return long.groupBy().pivot(label, names).agg(F.first(value)).select(*names)

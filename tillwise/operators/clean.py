@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import iso_weekday, parse_exact_date
-from tillwise.functions.numeric import clip, flag01
+from tillwise.functions.numeric import clip, flag01, one_row, stack_counts
 from tillwise.functions.text import clean_promo_interval, clean_state_holiday
 from tillwise.operators.feed import last_per_key
 
@@ -107,20 +107,22 @@ def normalize_stores(feed: DataFrame) -> DataFrame:
 
 def cleaning_summary(sales_feed: DataFrame, store_feed: DataFrame, sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Before/after counts of cleaning both feeds (one row)."""
-    s_before = sales_feed.agg(F.count(F.lit(1)).alias("sales_rows_before"))
-    s_after = sales.agg(
-        F.count(F.lit(1)).alias("sales_rows_after"),
-        F.count_if(F.col("sales").isNull()).alias("sales_null_sales_after"),
-        F.count_if(F.col("customers").isNull()).alias("sales_null_customers_after"),
-    )
-    t_before = store_feed.agg(F.count(F.lit(1)).alias("store_rows_before"))
-    t_after = stores.agg(
-        F.count(F.lit(1)).alias("store_rows_after"),
-        F.count_if(F.col("competition_distance") != NO_COMPETITOR_DISTANCE).alias("stores_with_competition"),
-        F.count_if(F.col("promo2")).alias("stores_with_promo2"),
-    )
-    one = s_before.crossJoin(s_after).crossJoin(t_before).crossJoin(t_after)
-    return one.select(
+    def count(df: DataFrame, cond=None) -> DataFrame:
+        return df.agg((F.count(F.lit(1)) if cond is None else F.count_if(cond)).alias("v"))
+
+    parts = [
+        ("sales_rows_before", count(sales_feed)),
+        ("sales_rows_after", count(sales)),
+        ("sales_null_sales_after", count(sales, F.col("sales").isNull())),
+        ("sales_null_customers_after", count(sales, F.col("customers").isNull())),
+        ("store_rows_before", count(store_feed)),
+        ("store_rows_after", count(stores)),
+        ("stores_with_competition", count(stores, F.col("competition_distance") != NO_COMPETITOR_DISTANCE)),
+        ("stores_with_promo2", count(stores, F.col("promo2"))),
+    ]
+    names = [n for n, _ in parts]
+    row = one_row(stack_counts(parts, "metric", "value"), "metric", "value", names)
+    return row.select(
         "sales_rows_before", "sales_rows_after",
         (F.col("sales_rows_before") - F.col("sales_rows_after")).alias("sales_removed"),
         "sales_null_sales_after", "sales_null_customers_after",

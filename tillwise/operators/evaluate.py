@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.numeric import stack_counts
+
 
 METRICS = ("mape", "rmse", "mae")
 MAPE_THRESHOLD = 15.0
@@ -192,20 +194,19 @@ def register_model(registry: DataFrame, model_id: str, model_name: str, model_ty
 def forecast_constraint_violations(forecasts: DataFrame, registry: DataFrame) -> DataFrame:
     """Violations of the forecast and registry table constraints, one row per constraint."""
     p, lo, hi, c = (F.col(x) for x in ("predicted_sales", "lower_bound", "upper_bound", "confidence_level"))
-    checks = forecasts.agg(
-        F.count_if(p < 0).alias("predicted_nonneg"),
-        F.count_if((lo < 0) | (hi < 0)).alias("bounds_nonneg"),
-        F.count_if(lo.isNotNull() & hi.isNotNull() & ((lo > p) | (p > hi))).alias("bounds_ordered"),
-        F.count_if(c.isNotNull() & ~((c > 0) & (c <= 100))).alias("confidence_range"),
-    )
-    dup = forecasts.groupBy("model_id", "store_id", "forecast_date").count().agg(
-        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("forecast_key_unique"))
-    unknown = forecasts.join(registry.select("model_id"), "model_id", "left_anti").agg(F.count(F.lit(1)).alias("model_known"))
-    active = registry.filter(F.col("is_active")).groupBy("model_type").count().agg(
-        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("one_active_per_type"))
-    one = checks.crossJoin(dup).crossJoin(unknown).crossJoin(active)
-    names = ["predicted_nonneg", "bounds_nonneg", "bounds_ordered", "confidence_range", "forecast_key_unique",
-             "model_known", "one_active_per_type"]
-    stack = F.explode(F.array(*[F.struct(F.lit(n).alias("constraint_name"), F.col(n).cast("bigint").alias("violations"))
-                                for n in names]))
-    return one.select(stack.alias("c")).select("c.*")
+
+    def count_if(cond: Column) -> DataFrame:
+        return forecasts.agg(F.count_if(cond).alias("v"))
+
+    def beyond_first(df: DataFrame, keys: list[str]) -> DataFrame:
+        return df.groupBy(*keys).count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("v"))
+
+    return stack_counts([
+        ("predicted_nonneg", count_if(p < 0)),
+        ("bounds_nonneg", count_if((lo < 0) | (hi < 0))),
+        ("bounds_ordered", count_if(lo.isNotNull() & hi.isNotNull() & ((lo > p) | (p > hi)))),
+        ("confidence_range", count_if(c.isNotNull() & ~((c > 0) & (c <= 100)))),
+        ("forecast_key_unique", beyond_first(forecasts, ["model_id", "store_id", "forecast_date"])),
+        ("model_known", forecasts.join(registry.select("model_id"), "model_id", "left_anti").agg(F.count(F.lit(1)).alias("v"))),
+        ("one_active_per_type", beyond_first(registry.filter(F.col("is_active")), ["model_type"])),
+    ], "constraint_name", "violations")

@@ -21,6 +21,7 @@ from tillwise.functions.dates import iso_weekday, parse_exact_date
 from tillwise.functions.text import (
     STATE_HOLIDAY_CODES, promo_interval_missing, promo_interval_valid, state_holiday_code,
 )
+from tillwise.functions.numeric import stack_counts
 from tillwise.operators.feed import collapse_copies, first_in_file_order, repeat_rows
 
 # Sales rule parameters: accepted date span and the outlier threshold.
@@ -297,30 +298,27 @@ def quality_dashboard(feed: DataFrame, table_name: str, date_columns: tuple[str,
 
 def constraint_violations(stores: DataFrame, sales: DataFrame) -> DataFrame:
     """Violations of the operational table constraints, one row per constraint."""
-    store_checks = stores.agg(
-        F.count_if(F.coalesce(~F.col("store_type").isin("A", "B", "C", "D"), F.lit(True))).alias("store_type_enum"),
-        F.count_if(F.coalesce(~F.col("assortment").isin(*ASSORTMENTS), F.lit(True))).alias("assortment_enum"),
-        F.count_if(F.col("competition_distance") < 0).alias("competition_distance_nonneg"),
-    )
-    store_dups = stores.groupBy("store_id").count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("store_id_unique"))
-    sales_checks = sales.agg(
-        F.count_if(F.col("sales") < 0).alias("sales_nonneg"),
-        F.count_if(F.col("customers") < 0).alias("customers_nonneg"),
-        F.count_if(F.coalesce(~F.col("day_of_week").between(1, 7), F.lit(True))).alias("day_of_week_range"),
-    )
-    sales_dups = sales.groupBy("store_id", "sales_date").count().agg(
-        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("sales_key_unique"))
-    orphans = sales.join(stores.select("store_id"), "store_id", "left_anti").agg(F.count(F.lit(1)).alias("sales_store_fk"))
-    one = store_checks.crossJoin(store_dups).crossJoin(sales_checks).crossJoin(sales_dups).crossJoin(orphans)
+    def count_if(df: DataFrame, cond: Column) -> DataFrame:
+        return df.agg(F.count_if(cond).alias("v"))
+
+    def beyond_first(df: DataFrame, keys: list[str]) -> DataFrame:
+        return df.groupBy(*keys).count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("v"))
+
     spec = [
-        ("store_type_enum", "stores"), ("assortment_enum", "stores"), ("competition_distance_nonneg", "stores"),
-        ("store_id_unique", "stores"), ("sales_key_unique", "sales"), ("sales_nonneg", "sales"),
-        ("customers_nonneg", "sales"), ("day_of_week_range", "sales"), ("sales_store_fk", "sales"),
+        ("store_type_enum", "stores", count_if(stores, F.coalesce(~F.col("store_type").isin("A", "B", "C", "D"), F.lit(True)))),
+        ("assortment_enum", "stores", count_if(stores, F.coalesce(~F.col("assortment").isin(*ASSORTMENTS), F.lit(True)))),
+        ("competition_distance_nonneg", "stores", count_if(stores, F.col("competition_distance") < 0)),
+        ("store_id_unique", "stores", beyond_first(stores, ["store_id"])),
+        ("sales_key_unique", "sales", beyond_first(sales, ["store_id", "sales_date"])),
+        ("sales_nonneg", "sales", count_if(sales, F.col("sales") < 0)),
+        ("customers_nonneg", "sales", count_if(sales, F.col("customers") < 0)),
+        ("day_of_week_range", "sales", count_if(sales, F.coalesce(~F.col("day_of_week").between(1, 7), F.lit(True)))),
+        ("sales_store_fk", "sales", sales.join(stores.select("store_id"), "store_id", "left_anti").agg(F.count(F.lit(1)).alias("v"))),
     ]
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("constraint_name"), F.lit(table).alias("table_name"),
-                 F.col(name).cast("bigint").alias("violations")) for name, table in spec]))
-    return one.select(stack.alias("c")).select("c.*")
+    tables = {name: table for name, table, _ in spec}
+    long = stack_counts([(name, df) for name, _, df in spec], "constraint_name", "violations")
+    table_of = F.create_map(*[x for name, table in tables.items() for x in (F.lit(name), F.lit(table))])
+    return long.select("constraint_name", table_of[F.col("constraint_name")].alias("table_name"), "violations")
 
 
 class ConstraintViolation(RuntimeError):
