@@ -5,7 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from tillwise.operators import baseline, evaluate, features, kpis
+from tillwise.operators import baseline, evaluate, features, kpis, ranking
 
 SALES_SCHEMA = ("store_id bigint, sales_date date, day_of_week int, sales bigint, customers bigint, is_open boolean, "
                 "promo boolean, state_holiday string, school_holiday boolean")
@@ -157,6 +157,22 @@ def test_global_position_matches_row_number(spark):
     from pyspark.sql import Window
 
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 1009).alias("v"), F.col("id").cast("string").alias("k"))
-    got = evaluate.global_position(df, [F.col("v"), F.col("k")], partitions=7)
+    got = ranking.global_position(df, [F.col("v"), F.col("k")], partitions=7)
     ref = df.withColumn("position", F.row_number().over(Window.orderBy("v", "k")))
     assert sorted(got.collect()) == sorted(ref.collect())
+
+
+def test_rank_desc_matches_window_rank(spark):
+    from pyspark.sql import Window
+
+    df = spark.range(0, 3000).select(F.col("id"), (F.col("id") % 97).alias("v"),
+                                     F.when(F.col("id") % 5 == 0, None).otherwise(F.col("id") % 3).alias("g"))
+    got = ranking.rank_desc(df, "v", ["g"], partitions=6).select("id", "rank", "lower", "size")
+    w = Window.partitionBy("g")
+    ref = df.select("id", F.rank().over(w.orderBy(F.col("v").desc())).alias("rank"),
+                    (F.rank().over(w.orderBy("v")) - 1).cast("bigint").alias("lower"),
+                    F.count(F.lit(1)).over(w).alias("size"))
+    assert sorted(got.collect()) == sorted(ref.collect())
+    overall = ranking.rank_desc(df, "v", partitions=4).select("id", "rank")
+    ref_all = df.select("id", F.rank().over(Window.orderBy(F.col("v").desc())).alias("rank"))
+    assert sorted(overall.collect()) == sorted(ref_all.collect())

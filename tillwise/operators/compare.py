@@ -8,26 +8,27 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import week_start
 from tillwise.functions.numeric import as_decimal, growth_pct, rounded_ratio
+from tillwise.operators.ranking import rank_desc
 
 
 def store_comparison(daily: DataFrame, stores: DataFrame) -> DataFrame:
     """Total sales per store with overall rank, rank and percentile within store type.
 
-    Ranks share ties and leave gaps. The overall rank orders one row per
-    store (pre-aggregated), so its single sort grows with the store count only.
+    Ranks share ties and leave gaps. They are computed from per-store totals
+    with range-partitioned running counts, so no step gathers every store
+    into one task.
     """
     totals = daily.groupBy("store_id").agg(F.sum("total_sales").alias("total_sales"))
     ranked = totals.join(stores.select("store_id", "store_type"), "store_id")
-    by_type = Window.partitionBy("store_type")
+    ranked = rank_desc(ranked, "total_sales", prefix="overall_")
+    ranked = rank_desc(ranked, "total_sales", ["store_type"], prefix="type_")
+    percentile = F.coalesce(
+        rounded_ratio(as_decimal(F.col("type_lower")) * 100, F.col("type_size") - 1, "decimal(5,2)"),
+        F.lit(0).cast("decimal(5,2)"))
     return ranked.select(
         "store_id", "store_type", F.col("total_sales").cast("decimal(24,2)").alias("total_sales"),
-        F.rank().over(Window.orderBy(F.col("total_sales").desc())).cast("int").alias("overall_rank"),
-        F.rank().over(by_type.orderBy(F.col("total_sales").desc())).cast("int").alias("type_rank"),
-        F.coalesce(
-            rounded_ratio(as_decimal(F.rank().over(by_type.orderBy("total_sales")) - 1) * 100,
-                          F.count(F.lit(1)).over(by_type) - 1, "decimal(5,2)"),
-            F.lit(0).cast("decimal(5,2)"),
-        ).alias("type_percentile"),
+        F.col("overall_rank").alias("overall_rank"), F.col("type_rank").alias("type_rank"),
+        percentile.alias("type_percentile"),
     )
 
 

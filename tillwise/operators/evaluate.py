@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import stack_counts
+from tillwise.operators.ranking import global_position
 
 
 METRICS = ("mape", "rmse", "mae")
@@ -78,22 +79,6 @@ def evaluation_summary(evaluations: DataFrame, registry: DataFrame) -> DataFrame
         F.avg(clean("mae")).alias("avg_mae"), F.min(clean("mape")).alias("min_mape"))
 
 
-def global_position(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
-    """1-based position of every row in a total ``order``, computed without a single-task sort.
-
-    Rows are range-partitioned on the order, numbered inside each range, and
-    offset by the sizes of the earlier ranges (one small row per range).
-    """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn("_offset", F.coalesce(
-        F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return local.join(F.broadcast(offsets.select("_part", "_offset")), "_part").withColumn(
-        "position", (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_part", "_local", "_offset")
-
-
 def rank_models(evaluations: DataFrame, metric: str = "mape") -> DataFrame:
     """Evaluations ordered by a metric (ties by evaluation_id), NaN and null dropped."""
     if metric not in METRICS:
