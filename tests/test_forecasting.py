@@ -18,6 +18,7 @@ CASES = [
     ("backtest_metrics", f.backtest_metrics, f.BACKTEST_METRICS_SQL),
     ("forecast_accuracy", f.forecast_accuracy, f.FORECAST_ACCURACY_SQL),
     ("evaluate_all_models", f.evaluate_all_models, f.EVALUATE_ALL_MODELS_SQL),
+    ("forecast_drift", f.forecast_drift, f.FORECAST_DRIFT_SQL),
     ("compare_models", f.compare_models, f.COMPARE_MODELS_SQL),
     ("evaluation_summary", f.evaluation_summary, f.EVALUATION_SUMMARY_SQL),
     ("rank_models", f.rank_models, f.RANK_MODELS_SQL),
@@ -35,7 +36,8 @@ CASES = [
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_matches_reference(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
-    assert_same(job(spark, data_dir), sql, data_dir) >= 0
+    # Means of many doubles differ in the last digits with summation order; compare to 4 places.
+    assert_same(job(spark, data_dir), sql, data_dir, places=4) >= 0
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])

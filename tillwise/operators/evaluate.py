@@ -17,7 +17,7 @@ def _nan() -> Column:
     return F.lit(float("nan"))
 
 
-def score(joined: DataFrame, keys: list[str], count_name: str = "matched_days") -> DataFrame:
+def score(joined: DataFrame, keys: list[str], count_name: str = "matched_days", total_name: str | None = None) -> DataFrame:
     """MAPE over positive actuals (infinity when none), RMSE and MAE per key.
 
     ``joined`` holds forecast rows left-joined to actuals (``actual`` null when
@@ -26,7 +26,9 @@ def score(joined: DataFrame, keys: list[str], count_name: str = "matched_days")
     hit = F.col("actual").isNotNull()
     err = F.col("actual") - F.col("predicted")
     positive = hit & (F.col("actual") > 0)
+    totals = [F.count(F.lit(1)).alias(total_name)] if total_name else []
     agg = joined.groupBy(*keys).agg(
+        *totals,
         F.count_if(hit).alias(count_name),
         F.count_if(positive).alias("_pos"),
         F.avg(F.when(positive, F.abs(err) / F.col("actual"))).alias("_mape"),
@@ -35,7 +37,7 @@ def score(joined: DataFrame, keys: list[str], count_name: str = "matched_days")
     )
     none = F.col(count_name) == 0
     return agg.select(
-        *keys, count_name,
+        *keys, *([total_name] if total_name else []), count_name,
         F.when(none, _nan()).when(F.col("_pos") == 0, F.lit(float("inf"))).otherwise(F.col("_mape") * 100).alias("mape"),
         F.when(none, _nan()).otherwise(F.sqrt("_mse")).alias("rmse"),
         F.when(none, _nan()).otherwise(F.col("_mae")).alias("mae"),
@@ -53,6 +55,20 @@ def forecast_accuracy(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
     return score(with_actuals(forecasts, sales), ["model_id", "store_id"])
 
 
+def forecast_drift(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
+    """Forecast error by week of horizon per model, to see how accuracy decays with lead time.
+
+    The horizon week of a forecast row counts from the first forecast date of
+    its (model, store): days 0-6 are week 1 (a model's horizon per store is a
+    few weeks of rows, so the window stays small). Scores as in
+    :func:`forecast_accuracy`, over every store of the model.
+    """
+    first = F.min("forecast_date").over(Window.partitionBy("model_id", "store_id"))
+    weeks = forecasts.withColumn("horizon_week", (F.floor(F.datediff(F.col("forecast_date"), first) / 7) + 1).cast("int"))
+    scored = score(with_actuals(weeks, sales), ["model_id", "horizon_week"], "matched_rows", "forecast_rows")
+    return scored.select("model_id", "horizon_week", "forecast_rows", "matched_rows", "mape", "rmse", "mae")
+
+
 def evaluate_all_models(forecasts: DataFrame, registry: DataFrame, sales: DataFrame, start, end) -> DataFrame:
     """Score each model type's forecasts in an inclusive date window."""
     typed = forecasts.filter(F.col("forecast_date").between(F.lit(start), F.lit(end))).join(

@@ -18,16 +18,18 @@ def _ranged_cumulative(df: DataFrame, order: list[Column], weight: Column, parti
     local = ranged.withColumn("_local", F.sum("_w").over(
         Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
     sizes = local.groupBy("_part").agg(F.sum("_w").alias("_size"))
+    everything = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = sizes.withColumn("_offset", F.coalesce(
-        F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return local.join(F.broadcast(offsets.select("_part", "_offset")), "_part").withColumn(
+        F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).withColumn("_total", F.sum("_size").over(everything))
+    return local.join(F.broadcast(offsets.select("_part", "_offset", "_total")), "_part").withColumn(
         "_cum", F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset")
 
 
 def global_position(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
     """1-based position of every row in a total ``order``."""
     out = _ranged_cumulative(df, order, F.lit(1), partitions)
-    return out.withColumn("position", F.col("_cum").cast("bigint")).drop("_w", "_cum")
+    return out.withColumn("position", F.col("_cum").cast("bigint")).drop("_w", "_cum", "_total")
 
 
 def rank_desc(df: DataFrame, value: str, groups: list[str] | None = None, prefix: str = "",
@@ -38,16 +40,17 @@ def rank_desc(df: DataFrame, value: str, groups: list[str] | None = None, prefix
     ``{prefix}lower`` (rows with a lower value) and ``{prefix}size`` (rows of
     the group). Null group values form their own group.
     """
-    if not groups:
-        # One group for the whole frame: its start row is joined by a constant key (one row).
-        whole = rank_desc(df.withColumn("_whole", F.lit(1)), value, ["_whole"], prefix, partitions)
-        return whole.drop("_whole")
+    groups = groups or []
     counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
     order = [*[F.col(g).asc_nulls_first() for g in groups], F.col(value).desc()]
     cum = _ranged_cumulative(counts, order, F.col("_c"), partitions)
-    starts = cum.groupBy(*[F.col(g).alias(f"_s_{g}") for g in groups]).agg(
-        F.min(F.col("_cum") - F.col("_c")).alias("_start"), F.sum("_c").alias("_n"))
-    keyed = cum.join(starts, [F.col(g).eqNullSafe(F.col(f"_s_{g}")) for g in groups])
+    if groups:
+        starts = cum.groupBy(*[F.col(g).alias(f"_s_{g}") for g in groups]).agg(
+            F.min(F.col("_cum") - F.col("_c")).alias("_start"), F.sum("_c").alias("_n"))
+        keyed = cum.join(starts, [F.col(g).eqNullSafe(F.col(f"_s_{g}")) for g in groups])
+    else:
+        # The whole frame is one group: it starts at 0 and its size is the running total's end.
+        keyed = cum.withColumn("_start", F.lit(0)).withColumn("_n", F.col("_total"))
     ranks = keyed.select(
         *[F.col(c).alias(f"_r_{c}") for c in [*groups, value]],
         (F.col("_cum") - F.col("_c") - F.col("_start") + 1).cast("int").alias(f"{prefix}rank"),

@@ -73,6 +73,10 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.forecast_accuracy(tables.forecast_results(spark, data_dir), marts.normalized_sales(spark, data_dir))
 
 
+def forecast_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluate.forecast_drift(tables.forecast_results(spark, data_dir), marts.normalized_sales(spark, data_dir))
+
+
 def evaluate_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.evaluate_all_models(tables.forecast_results(spark, data_dir), tables.model_registry(spark, data_dir),
                                         marts.normalized_sales(spark, data_dir), *EVALUATION_WINDOW)
@@ -299,6 +303,15 @@ joined AS (
   FROM forecast_results f LEFT JOIN normalized_sales s ON s.store_id = f.store_id AND s.sales_date = f.forecast_date
 )""", _score_sql("model_id, store_id", "matched_days", "joined"))
 
+FORECAST_DRIFT_SQL = with_ctes(NORMALIZED_SALES + """,
+joined AS (
+  SELECT f.model_id, ((f.forecast_date - min(f.forecast_date) OVER (PARTITION BY f.model_id, f.store_id)) // 7 + 1)::INT
+           AS horizon_week,
+         s.sales::DOUBLE AS a, f.predicted_sales::DOUBLE AS p
+  FROM forecast_results f LEFT JOIN normalized_sales s ON s.store_id = f.store_id AND s.sales_date = f.forecast_date
+)""", _score_sql("model_id, horizon_week", "matched_rows", "joined").replace(
+    "SELECT model_id, horizon_week, count(a)", "SELECT model_id, horizon_week, count(*) AS forecast_rows, count(a)"))
+
 EVALUATED_MODELS = NORMALIZED_SALES + """,
 typed AS (
   SELECT r.model_type, s.sales::DOUBLE AS a, f.predicted_sales::DOUBLE AS p
