@@ -240,3 +240,18 @@ def test_first_available_source(spark, sf01):
     got = first_available(spark, [("/no/such/path", {"store_id": "x"}), (empty, {"store_id": "Store"}),
                                   (f"{sf01}/sales_feed.parquet", {"store_id": "Store", "sales": "Sales"})])
     assert got.columns == ["store_id", "sales"] and got.count() > 0
+
+
+def test_registering_a_baseline_keeps_one_active_per_type(spark, sf01):
+    before = tables.model_registry(spark, sf01)
+    after = publication.active_registry(spark, sf01)
+    old = {r["model_id"]: r for r in before.collect()}
+    new = {r["model_id"]: r for r in after.collect()}
+    added = set(new) - set(old)
+    assert len(added) == 1 and set(old) <= set(new)
+    row = new[added.pop()]
+    assert row["model_type"] == "baseline" and row["is_active"]
+    for model_id, r in old.items():
+        expected = False if r["model_type"] == "baseline" else r["is_active"]
+        assert new[model_id]["is_active"] == expected and new[model_id]["model_type"] == r["model_type"]
+    assert all(c == 1 for _, c in after.filter("is_active").groupBy("model_type").count().collect())
