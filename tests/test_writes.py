@@ -255,3 +255,16 @@ def test_registering_a_baseline_keeps_one_active_per_type(spark, sf01):
         expected = False if r["model_type"] == "baseline" else r["is_active"]
         assert new[model_id]["is_active"] == expected and new[model_id]["model_type"] == r["model_type"]
     assert all(c == 1 for _, c in after.filter("is_active").groupBy("model_type").count().collect())
+
+
+def test_line_numbers_survive_file_splits(spark):
+    # Made-up sales lines; small splits force one file to be read by many tasks.
+    body = "".join(f"{i % 7 + 1},{(i % 7) + 1},2015-07-01,{1000 + i},{100 + i},1,0,0,0\n" for i in range(500))
+    root = _files({"big/day.csv": SALES_HEADER + body})
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        rows = land_sales_csv(spark, [root]).select("src_line", "sales").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted((r["src_line"], r["sales"]) for r in rows) == [(i + 2, 1000 + i) for i in range(500)]
