@@ -6,33 +6,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.huffman import BlockCoder, code_lengths
-from tillwise.llm.packing import part_starts
-from tillwise.llm.scratch import saved
-from tillwise.llm.tokens import TextEncoder
+from tillwise.llm.packing import part_starts, token_runs
+from tillwise.llm.scratch import saved#: Columns that say which documents a block holds and where it lies.
+PLACE = ["part", "part_start", "n_tokens", "doc_ids", "doc_tokens"]
 
-#: Tokens of a block, unless one document has more.
-BLOCK_TOKENS = 1_000_000
 
-
-def encoded(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id`` and ``ids`` (unsigned 32-bit) of every document."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer, end_id)
-        for batch in batches:
-            ids = [np.frombuffer(encoder.encode(text.as_py()), encoder.dtype).astype("<u4").tobytes() for text in batch[1]]
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(encode, f"doc_id {kind}, ids binary")
-
-
-def id_counts(tokens: DataFrame) -> np.ndarray:
+def id_counts(runs: DataFrame) -> np.ndarray:
     """How often each id occurs; tasks count on their own, so the driver sees a row for each id."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +29,7 @@ def id_counts(tokens: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
-    rows = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n")).collect()
+    rows = runs.select("tokens").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n")).collect()
     counts = np.zeros(max((i for i, _ in rows), default=-1) + 1, np.int64)
     for i, n in rows:
         counts[i] = n
@@ -57,37 +40,27 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     """Writes the ids of all documents below ``path``, in ascending order of their id.
 
     ``path/codes`` holds the code length of each token id, found from the counts over all
-    documents. ``path/blocks`` holds one row for about a million tokens: the documents' ids
-    and token counts, the coded bits and the bit offsets at which decoding may start.
+    documents. ``path/blocks`` holds one row for some hundred thousand tokens: the documents'
+    ids and token counts, the coded bits and the bit offsets at which decoding may start.
+    Blocks follow each other by ``part`` and ``part_start``, in the files too.
     Null texts count as empty and have only the end id; null ids come first.
     """
-    spark = docs.sparkSession
-    tokens = saved(encoded(docs, tokenizer, end_id, id_col, text_col), "token-ids")
-    lengths = code_lengths(id_counts(tokens))
+    ordered = docs.select(id_col, text_col).repartitionByRange(id_col).sortWithinPartitions(id_col)
+    runs = saved(token_runs(ordered, tokenizer, end_id, id_col, text_col), "token-runs")
+    lengths = code_lengths(id_counts(runs))
     rows = [(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)]
-    spark.createDataFrame(rows, "id long, length int").coalesce(1).write.parquet(f"{path}/codes")
-    kind = tokens.schema["doc_id"].dataType.simpleString()
+    docs.sparkSession.createDataFrame(rows, "id long, length int").coalesce(1).write.parquet(f"{path}/codes")
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, part, start = BlockCoder(lengths), TaskContext.get().partitionId(), 0
+        coder = BlockCoder(lengths)
         for batch in batches:
-            sizes, first = np.array([len(x.as_py()) // 4 for x in batch[1]], np.int64), 0
             for k in range(batch.num_rows):
-                size = int(sizes[first : k + 1].sum())
-                if size < BLOCK_TOKENS and k < batch.num_rows - 1:
-                    continue
-                ids = np.frombuffer(b"".join(x.as_py() for x in batch[1][first : k + 1]), "<u4")
-                bits, checkpoints = coder.encode(ids)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([part], pa.int32()), pa.array([start], pa.int64()), pa.array([size], pa.int64()),
-                    pa.array([batch[0][first : k + 1].to_pylist()], pa.list_(batch.schema.field(0).type)),
-                    pa.array([sizes[first : k + 1]], pa.list_(pa.int64())), pa.array([bits], pa.binary()),
-                    pa.array([checkpoints], pa.list_(pa.int64())),
-                ], ["part", "part_start", "n_tokens", "doc_ids", "doc_tokens", "bits", "checkpoints"])
-                start, first = start + size, k + 1
-
-    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    blocks = ordered.mapInArrow(code, f"part int, part_start long, n_tokens long, doc_ids array<{kind}>, doc_tokens array<long>, bits binary, checkpoints array<long>")
+                bits, checkpoints = coder.encode(np.frombuffer(batch["tokens"][k].as_buffer(), "<u4"))
+                columns = [*batch.slice(k, 1).select(PLACE).columns, pa.array([bits], pa.binary()), pa.array([checkpoints], pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, [*PLACE, "bits", "checkpoints"])
+
+    place = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in runs.select(*PLACE).schema)
+    blocks = runs.mapInArrow(code, f"{place}, bits binary, checkpoints array<long>").sortWithinPartitions("part", "part_start")
     blocks.write.option("compression", "uncompressed").parquet(f"{path}/blocks")
 
 
