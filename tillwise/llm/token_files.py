@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.huffman import BlockCoder, code_lengths
 from tillwise.llm.packing import part_starts, token_runs
-from tillwise.llm.scratch import saved#: Columns that say which documents a block holds and where it lies.
+from tillwise.llm.scratch import saved
+
+#: Columns that say which documents a block holds and where it lies.
 PLACE = ["part", "part_start", "n_tokens", "doc_ids", "doc_tokens"]
 
 
