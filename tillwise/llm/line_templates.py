@@ -11,12 +11,16 @@ BLANKS = " \t\r\f\x0b"
 FIELD = "<*>"
 
 
-def masked(line: Column) -> Column:
-    """The line's words; those with a digit are variable fields."""
-    words = F.split(F.btrim(line, F.lit(BLANKS)), f"[{BLANKS}]+")
+def masked(words: Column) -> Column:
+    """Words of a line; those with a digit are variable fields."""
     return F.transform(words, lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))
 
 
+def word_count(line: Column) -> Column:
+    """Number of words between single spaces, without splitting the line."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 5, min_words: int = 5,
                          depth: int = 3, min_share: float = 0.2, similarity: float = 0.8) -> DataFrame:
     """``docs`` without the lines whose template recurs, and the numbers of those lines in ``dropped_lines``.
@@ -37,23 +41,24 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     hashes = F.array_sort(F.array_distinct(F.transform(F.filter("lines", lambda x: F.btrim(x, F.lit(BLANKS)) != ""), lambda x: F.xxhash64(x))))
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), F.split(text, "\n").alias("lines"))
     lines = texts.select(*key, hashes.alias("hashes"), F.posexplode("lines").alias("line_no", "line")).select(
-        *key, "line_no", "line", F.get("hashes", F.lit(0)).alias("low"), F.get("hashes", F.lit(1)).alias("next"), masked(F.col("line")).alias("words"))
-    lines = lines.filter(F.size("words") >= min_words).select(
-        *key, "line_no", "line", F.xxhash64(F.size("words"), F.slice("words", 1, depth)).alias("leaf"),
+        *key, "line_no", "line", F.get("hashes", F.lit(0)).alias("low"), F.get("hashes", F.lit(1)).alias("next"))
+    first_words = masked(F.slice(F.split("line", " ", depth + 1), 1, depth))
+    lines = lines.filter((word_count(F.col("line")) >= min_words) & (F.btrim("line", F.lit(BLANKS)) != "")).select(
+        *key, "line_no", "line", F.xxhash64(word_count(F.col("line")), first_words).alias("leaf"),
         F.when(F.xxhash64("line") == F.col("low"), F.coalesce("next", "low")).otherwise(F.col("low")).alias("family"))
 
     leaves = lines.groupBy("leaf", "family").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf").agg(
         F.count(F.lit(1)).alias("families"), F.sum("n").alias("leaf_lines")).filter(F.col("families") >= min_docs)
     filed = saved(lines.join(saved(leaves.select("leaf", "leaf_lines"), "line-leaves"), "leaf"), "lines")
 
-    words = filed.select("leaf", "leaf_lines", F.posexplode(masked(F.col("line"))).alias("place", "word"))
+    words = filed.select("leaf", "leaf_lines", F.posexplode(masked(F.split("line", " "))).alias("place", "word"))
     counted = words.groupBy("leaf", "place", "word").agg(F.count(F.lit(1)).alias("n"), F.max("leaf_lines").alias("leaf_lines"))
     common = F.when(F.col("n") >= min_share * F.col("leaf_lines"), F.col("word"))
     places = counted.groupBy("leaf", "place").agg(F.collect_list(common).alias("fixed"))
     fixed = saved(places.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", "fixed"))).alias("places")).select(
         "leaf", F.col("places.fixed").alias("fixed")), "line-words")
 
-    pattern = F.transform(masked(F.col("line")), lambda w, k: F.when(F.array_contains(F.get("fixed", k), w), w).otherwise(FIELD))
+    pattern = F.transform(masked(F.split("line", " ")), lambda w, k: F.when(F.array_contains(F.get("fixed", k), w), w).otherwise(FIELD))
     follows = F.size(F.filter("pattern", lambda w: w != FIELD)) >= similarity * F.size("pattern")
     placed = saved(filed.join(fixed, "leaf").withColumn("pattern", pattern).select(
         *key, "line_no", "family", F.when(follows, F.xxhash64("pattern")).otherwise(F.xxhash64("line")).alias("template")), "line-templates")
