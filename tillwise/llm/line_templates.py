@@ -47,6 +47,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         *key, "line_no", "line", F.xxhash64(word_count(F.col("line")), first_words).alias("leaf"),
         F.when(F.xxhash64("line") == F.col("low"), F.coalesce("next", "low")).otherwise(F.col("low")).alias("family"))
 
+    lines = saved(lines, "lines")
     leaves = lines.groupBy("leaf", "family").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf").agg(
         F.count(F.lit(1)).alias("families"), F.sum("n").alias("leaf_lines")).filter(F.col("families") >= min_docs)
     filed = saved(lines.join(saved(leaves.select("leaf", "leaf_lines"), "line-leaves"), "leaf"), "lines")

@@ -8,6 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.llm.scratch import saved
+
 #: Numbered cells of a shard that get their slots independently of each other.
 CELLS = 512
 
@@ -57,12 +59,12 @@ def assign_shards(docs: DataFrame, shards: int, size: Column, group: Column, id_
     unit = F.pmod(F.xxhash64(group), F.lit(units))
     sizes = dict(docs.groupBy(unit.alias("unit")).agg(F.coalesce(F.sum(size), F.lit(0))).collect())
     cuts = cut_points([sizes.get(k, 0) for k in range(units)], shards)
-    keys = F.array(*map(F.lit, cuts)) if cuts else F.array().cast("array<int>")
-    placed = docs.drop("slot").withColumn("shard", F.size(F.filter(keys, lambda cut: cut <= unit)))
+    shard = sum(((unit >= cut).cast("int") for cut in cuts), F.lit(0))
+    placed = docs.drop("slot").withColumn("shard", shard)
     placed = placed.withColumn("_cell", F.pmod(F.xxhash64(F.col(id_col), group), F.lit(CELLS)).cast("int"))
     before = Window.partitionBy("shard").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = placed.groupBy("shard", "_cell").agg(F.count(F.lit(1)).alias("_rows"))
-    firsts = cells.select("shard", "_cell", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_first"))
+    firsts = saved(cells.select("shard", "_cell", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_first")), "shard-cells")
     within = F.row_number().over(Window.partitionBy("shard", "_cell").orderBy(id_col))
     numbered = placed.withColumn("_within", within).join(firsts, ["shard", "_cell"])
     return numbered.withColumn("slot", F.col("_first") + F.col("_within") - 1).select(
