@@ -1,6 +1,6 @@
 """Global positions and ranks computed without gathering all rows into one task.
 
-Rows are range-partitioned on the sort order, counted inside each range,
+Rows are range-partitioned on the sort order, written once, counted inside each range,
 and offset by the sizes of the earlier ranges (one small row per range,
 broadcast). Ranks with ties work on the distinct values with their counts.
 """
@@ -10,11 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.session import new_work_dir
+
 
 def _ranged_cumulative(df: DataFrame, order: list[Column], weight: Column, partitions: int | None) -> DataFrame:
     """Adds ``_cum``: the inclusive running sum of ``weight`` over the whole frame in ``order``."""
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.withColumn("_w", weight).repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    # Range boundaries come from a sample, so they are drawn once: every later step reads the written ranges.
+    path = new_work_dir(df.sparkSession, "ranges")
+    df.withColumn("_w", weight).repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
     local = ranged.withColumn("_local", F.sum("_w").over(
         Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
     sizes = local.groupBy("_part").agg(F.sum("_w").alias("_size"))
