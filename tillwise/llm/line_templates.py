@@ -38,10 +38,12 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows are treated alike. A former column ``dropped_lines`` is replaced.
     """
     text, key = F.col(text_col), ["id", "text_hash"]
-    hashes = F.array_sort(F.array_distinct(F.transform(F.filter("lines", lambda x: F.btrim(x, F.lit(BLANKS)) != ""), lambda x: F.xxhash64(x))))
+    hashes = F.transform(F.filter("lines", lambda x: F.btrim(x, F.lit(BLANKS)) != ""), lambda x: F.xxhash64(x))
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), F.split(text, "\n").alias("lines"))
-    lines = texts.select(*key, hashes.alias("hashes"), F.posexplode("lines").alias("line_no", "line")).select(
-        *key, "line_no", "line", F.get("hashes", F.lit(0)).alias("low"), F.get("hashes", F.lit(1)).alias("next"))
+    # The two smallest hashes are found before the lines are spread: beside a generator they would be found again for every line.
+    texts = texts.withColumn("hashes", hashes).withColumn("low", F.array_min("hashes"))
+    texts = texts.withColumn("next", F.array_min(F.array_remove("hashes", F.col("low"))))
+    lines = texts.select(*key, "low", "next", F.posexplode("lines").alias("line_no", "line"))
     first_words = masked(F.slice(F.split("line", " ", depth + 1), 1, depth))
     lines = lines.filter((word_count(F.col("line")) >= min_words) & (F.btrim("line", F.lit(BLANKS)) != "")).select(
         *key, "line_no", "line", F.xxhash64(word_count(F.col("line")), first_words).alias("leaf"),
