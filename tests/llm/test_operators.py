@@ -74,11 +74,12 @@ def test_packing_and_token_files(spark, docs, rows, tmp_path):
 
 
 def test_contamination_in_one_and_many_blocks(spark, docs, rows):
-    items = spark.createDataFrame([(1, " ".join(rows[3][1].upper().split()[:15])), (2, "rho"), (3, None), (4, "")], "item_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(rows[3][1].upper().split()[:15])), (2, "rho"), (3, None), (4, ""), (None, "psi"), (None, None)], "item_id long, text string")
     one, many = (contamination(docs, items, window=6, block_bytes=b).select("doc_id", "contamination") for b in (1000, 20))
     assert Counter(map(str, one.collect())) == Counter(map(str, many.collect()))
     found = {r["doc_id"]: r["contamination"] for r in one.collect()}
     assert found[40]["n_words"] == 0 and "1" in found[3]["items"]
+    assert found[43]["hits"][-1] == len(rows[43][1].split()) - 1 and None not in found[43]["items"]
     assert found[0]["hits"] == [k for k, w in enumerate(rows[0][1].split()) if w == "rho"]
     assert one.filter(is_contaminated(F.col("contamination")) & (F.col("doc_id") == 40)).isEmpty()
 

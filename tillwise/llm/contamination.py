@@ -55,18 +55,18 @@ class WindowSearch:
             end += step
 
 
-def searches(items: Iterable[tuple[str, str | None]], window: int) -> list[WindowSearch]:
+def searches(items: Iterable[tuple[str | None, str | None]], window: int) -> list[WindowSearch]:
     """One search for each window length; an item shorter than ``window`` words is one window."""
     by_length: defaultdict = defaultdict(lambda: defaultdict(set))
     for item, text in items:
         words = words_of(text)
         length = min(window, len(words))
         for k in range(len(words) - length + 1 if words else 0):
-            by_length[length][tuple(words[k : k + length])].add(item)
+            by_length[length][tuple(words[k : k + length])].update([] if item is None else [item])
     return [WindowSearch(length, windows) for length, windows in sorted(by_length.items())]
 
 
-def occurrences_of(items: list[tuple[str, str | None]], text: Column, window: int) -> Column:
+def occurrences_of(items: list[tuple[str | None, str | None]], text: Column, window: int) -> Column:
     """Struct of a text's word count, the positions of its hit words and the items found."""
 
     @F.pandas_udf(FOUND)
@@ -93,7 +93,8 @@ def contamination(docs: DataFrame, items: DataFrame, text_col: str = "text", ite
     ``hits`` lists the positions of the document's words that lie in an occurrence of a
     benchmark window, ``items`` the ids (as strings, sorted) of the items with such
     windows. Words are runs of letters, digits and non-ASCII characters, compared without
-    regard to ASCII case. Null and empty texts have no words. Tasks hold the benchmark in
+    regard to ASCII case. Null and empty texts have no words; an item without an id marks
+    hits but is not listed. Tasks hold the benchmark in
     blocks of about ``block_bytes`` of text; with several blocks each searches all
     documents and the findings are united by text. A former column of the same name is
     replaced.
