@@ -33,3 +33,8 @@ def iso_week_year(day: Column) -> Column:
 
 def first_of_month(year: Column, month: Column) -> Column:
     return F.make_date(year, month, F.lit(1))
+
+
+def utc_day(instant: Column) -> Column:
+    """UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
