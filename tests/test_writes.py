@@ -130,7 +130,7 @@ def _clean_sales_text(store=1):
 
 def test_landing_good_files(spark):
     root = _files({"a/day1.csv": _clean_sales_text(1), "b/day1.csv": _clean_sales_text(2)})
-    rows = land_sales_csv(spark, [root]).orderBy("src_file", "src_line").collect()
+    rows = land_sales_csv(_wh(spark), [root]).orderBy("src_file", "src_line").collect()
     assert [(r["src_file"], r["src_line"], r["store"], r["sales"]) for r in rows] == [
         ("a/day1.csv", 2, 1, 5263), ("a/day1.csv", 3, 1, 5020), ("b/day1.csv", 2, 2, 5263), ("b/day1.csv", 3, 2, 5020)]
     assert rows[0]["date"] == dt.date(2015, 7, 31)
@@ -139,23 +139,46 @@ def test_landing_good_files(spark):
 @pytest.mark.parametrize("bad", [
     SALES_HEADER + "1,5,2015-07-31,52x3,555,1,1,0,1\n",
     SALES_HEADER + '1,5,2015-07-31,5263,555,1,1,"0,1\n',
+    SALES_HEADER + "1,5,2015-07-31,99999999999,555,1,1,0,1\n",
+    SALES_HEADER + "1,5,2015-07-31,5263,555,1,1,0,1,7\n",
     "Store,DayOfWeek,Date,Sales,Open,Promo,StateHoliday,SchoolHoliday\n1,5,2015-07-31,5263,1,1,0,1\n",
+    "Store,DayOfWeek,Date,Sales,Open,Promo,StateHoliday,SchoolHoliday\n",
+    "",
 ])
 def test_landing_fails_naming_the_file(spark, bad):
     root = _files({"good.csv": _clean_sales_text(), "broken/bad.csv": bad})
     with pytest.raises(LandingError, match="broken/bad.csv"):
-        land_sales_csv(spark, [root]).collect()
+        land_sales_csv(_wh(spark), [root]).collect()
+
+
+def test_failed_landing_keeps_the_former_table(spark):
+    wh = _wh(spark)
+    land_sales_csv(wh, [_files({"day1.csv": _clean_sales_text()})])
+    with pytest.raises(LandingError, match="day2.csv line 2"):
+        land_sales_csv(wh, [_files({"day2.csv": SALES_HEADER + "x,5,2015-07-31,5263,555,1,1,0,1\n"})])
+    assert {r["src_file"] for r in wh.read("landed_sales").collect()} == {"day1.csv"}
+
+
+def test_columns_are_found_by_each_files_header(spark):
+    # Made-up lines; the second file of each kind has its columns in another order and one more.
+    sales = "Region,Date,Store,DayOfWeek,Sales,Customers,Open,Promo,SchoolHoliday,StateHoliday\nnorth,2015-07-31,2,5,5263,555,1,0,1,a\n"
+    rows = land_sales_csv(_wh(spark), [_files({"1.csv": _clean_sales_text(), "2.csv": sales})]).filter("store = 2").collect()
+    assert [(r["src_file"], r["date"], r["sales"], r["promo"], r["state_holiday"], r["school_holiday"]) for r in rows] == [
+        ("2.csv", dt.date(2015, 7, 31), 5263, 0, "a", 1)]
+    stores = STORE_HEADER.replace("StoreType,Assortment", "Assortment,StoreType") + '3,x,y,,,,0,,,"say ""hi"", then"\n'
+    row = land_store_csv(_wh(spark), [_files({"s.csv": stores})]).first()
+    assert (row["assortment"], row["store_type"], row["promo_interval"]) == ("x", "y", 'say "hi", then')
 
 
 def test_store_landing_is_lenient(spark):
     # Made-up store master lines for the test.
     text = STORE_HEADER + '1,c,a,1270,9,2008,0,,,\n2,a,a,abc,5.0,2007,1,13,2010,"Jan,Apr,Jul,Oct"\n'
-    rows = {r["store"]: r for r in land_store_csv(spark, [_files({"s.csv": text})]).collect()}
+    rows = {r["store"]: r for r in land_store_csv(_wh(spark), [_files({"s.csv": text})]).collect()}
     assert rows[1]["competition_distance"] == 1270.0 and rows[1]["promo_interval"] is None
     assert rows[2]["competition_distance"] is None and rows[2]["competition_open_since_month"] == 5
     assert rows[2]["promo_interval"] == "Jan,Apr,Jul,Oct"
     with pytest.raises(LandingError, match="PromoInterval"):
-        land_store_csv(spark, [_files({"s.csv": STORE_HEADER.replace(",PromoInterval", "") + "1,c,a,1,1,1,0,,\n"})]).collect()
+        land_store_csv(_wh(spark), [_files({"s.csv": STORE_HEADER.replace(",PromoInterval", "") + "1,c,a,1,1,1,0,,\n"})]).collect()
 
 
 def _clean_feeds(spark):
@@ -264,7 +287,7 @@ def test_line_numbers_survive_file_splits(spark):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
     try:
-        rows = land_sales_csv(spark, [root]).select("src_line", "sales").collect()
+        rows = land_sales_csv(_wh(spark), [root]).select("src_line", "sales").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert sorted((r["src_line"], r["sales"]) for r in rows) == [(i + 2, 1000 + i) for i in range(500)]
