@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.scratch import saved
-from tillwise.llm.tokens import TextEncoder
+from tillwise.llm.tokens import shared_encoder
 
 #: Tokens after which a run of documents is written, so that a row stays small unless one text is long.
 RUN_TOKENS = 500_000
@@ -29,7 +29,7 @@ def token_runs(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, text_c
     schema = f"part int, part_start long, n_tokens long, tokens binary, doc_ids array<{kind.simpleString()}>, doc_tokens array<long>"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = TextEncoder(tokenizer, end_id), TaskContext.get().partitionId(), 0
+        encoder, part, start = shared_encoder(tokenizer, end_id), TaskContext.get().partitionId(), 0
         width = encoder.dtype.itemsize
 
         def run(ids: list, texts: list[bytes], kind: pa.DataType) -> pa.RecordBatch:

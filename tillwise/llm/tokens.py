@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import re
 import struct
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -65,6 +67,19 @@ class TextEncoder:
         return b"".join(map(self.pieces.__getitem__, PIECES.findall(text))) + self.end
 
 
+def shared_encoder(path: str, end_id: int | None) -> TextEncoder:
+    """The encoder of this Python process, so that a worker's next task finds the vocabulary and pieces of the last one.
+
+    A tokenizer file that has changed since is read again.
+    """
+    return _encoder(path, end_id, os.stat(path).st_mtime_ns)
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str, end_id: int | None, changed: int) -> TextEncoder:
+    return TextEncoder(path, end_id)
+
+
 class Pieces(dict):
     """Ids by piece, made when first asked for; emptied when full."""
 
