@@ -107,6 +107,15 @@ def test_recurring_lines(spark):
     assert all(kept[100 + k]["text"] == copy for k in range(20)) and kept[200]["text"] is None
 
 
+def test_long_lines_recur_from_two_documents_on(spark):
+    rnd = random.Random(8)
+    line = lambda n: " ".join(rnd.choices(WORDS, k=n))
+    long, short, indented = line(60), line(20), " " * 60 + line(4)
+    rows = [(k, "\n".join([line(12), line(12), long, short, indented, line(12), line(12)])) for k in range(2)]
+    kept = {r["doc_id"]: r["dropped_lines"] for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {0: [], 1: [2]}
+
+
 def test_quality_rules(spark):
     clean = " ".join(f"w{k}" for k in range(100))
     rows = [(1, clean), (2, "one two"), (3, None), (4, "again and again we say this " * 20), (5, clean + " w1 w2 w3 w4 w5")]

@@ -22,7 +22,7 @@ def word_count(line: Column) -> Column:
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 5, min_words: int = 5,
-                         depth: int = 3, min_share: float = 0.2, similarity: float = 0.8) -> DataFrame:
+                         depth: int = 3, min_share: float = 0.2, similarity: float = 0.8, long_words: int = 50, long_docs: int = 2) -> DataFrame:
     """``docs`` without the lines whose template recurs, and the numbers of those lines in ``dropped_lines``.
 
     A tree of fixed depth files each line of ``min_words`` or more words by its word count and
@@ -30,7 +30,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     the lines have it there; all other words are variable fields. A line follows the
     template of its fixed words if they make up ``similarity`` of it, otherwise it stands for
     itself. Templates that occur in ``min_docs`` unrelated documents are dropped everywhere but
-    in the document with the smallest id, so no wording is lost.
+    in the document with the smallest id, so no wording is lost. For lines of ``long_words`` or
+    more words ``long_docs`` documents are enough, since passages of that length do not recur by chance.
 
     Copies of a document are not unrelated: documents count as one if their other lines
     have the same smallest hash. Whole copies thus stay for document-level deduplication.
@@ -45,13 +46,16 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = texts.withColumn("next", F.array_min(F.array_remove("hashes", F.col("low"))))
     lines = texts.select(*key, "low", "next", F.posexplode("lines").alias("line_no", "line"))
     first_words = masked(F.slice(F.split("line", " ", depth + 1), 1, depth))
+    # Indentation counts as words in a leaf, but does not make a line long.
+    is_long = F.when(word_count(F.col("line")) >= long_words, F.regexp_count("line", F.lit(f"[^{BLANKS}]+")) >= long_words)
     lines = lines.filter((word_count(F.col("line")) >= min_words) & (F.btrim("line", F.lit(BLANKS)) != "")).select(
         *key, "line_no", "line", F.xxhash64(word_count(F.col("line")), first_words).alias("leaf"),
+        F.when(is_long, long_docs).otherwise(min_docs).alias("least"),
         F.when(F.xxhash64("line") == F.col("low"), F.coalesce("next", "low")).otherwise(F.col("low")).alias("family"))
 
     lines = saved(lines, "lines")
-    leaves = lines.groupBy("leaf", "family").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf").agg(
-        F.count(F.lit(1)).alias("families"), F.sum("n").alias("leaf_lines")).filter(F.col("families") >= min_docs)
+    leaves = lines.groupBy("leaf", "family").agg(F.count(F.lit(1)).alias("n"), F.min("least").alias("least")).groupBy("leaf").agg(
+        F.count(F.lit(1)).alias("families"), F.sum("n").alias("leaf_lines"), F.min("least").alias("least")).filter("families >= least")
     filed = saved(lines.join(saved(leaves.select("leaf", "leaf_lines"), "line-leaves"), "leaf"), "lines")
 
     words = filed.select("leaf", "leaf_lines", F.posexplode(masked(F.split("line", " "))).alias("place", "word"))
@@ -64,11 +68,11 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     pattern = F.transform(masked(F.split("line", " ")), lambda w, k: F.when(F.array_contains(F.get("fixed", k), w), w).otherwise(FIELD))
     follows = F.size(F.filter("pattern", lambda w: w != FIELD)) >= similarity * F.size("pattern")
     placed = saved(filed.join(fixed, "leaf").withColumn("pattern", pattern).select(
-        *key, "line_no", "family", F.when(follows, F.xxhash64("pattern")).otherwise(F.xxhash64("line")).alias("template")), "line-templates")
+        *key, "line_no", "family", "least", F.when(follows, F.xxhash64("pattern")).otherwise(F.xxhash64("line")).alias("template")), "line-templates")
 
-    recurring = placed.groupBy("template", "family").agg(F.min(F.struct(*key)).alias("first")).groupBy("template").agg(
-        F.count(F.lit(1)).alias("families"), F.min("first").alias("first")).filter(F.col("families") >= min_docs)
-    dropped = placed.join(saved(recurring, "line-templates"), "template").filter(~F.struct(*key).eqNullSafe(F.col("first")))
+    recurring = placed.groupBy("template", "family").agg(F.min(F.struct(*key)).alias("first"), F.max("least").alias("least")).groupBy("template").agg(
+        F.count(F.lit(1)).alias("families"), F.min("first").alias("first"), F.max("least").alias("least")).filter("families >= least")
+    dropped = placed.join(saved(recurring.select("template", "first"), "line-templates"), "template").filter(~F.struct(*key).eqNullSafe(F.col("first")))
     dropped = dropped.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_text_hash")).agg(F.array_sort(F.collect_list("line_no")).alias("_dropped"))
 
     joined = docs.drop("dropped_lines").join(dropped, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_text_hash")), "left")
