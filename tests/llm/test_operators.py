@@ -116,6 +116,15 @@ def test_long_lines_recur_from_two_documents_on(spark):
     assert kept == {0: [], 1: [2]}
 
 
+def test_short_lines_and_lines_without_spaces(spark):
+    rnd = random.Random(9)
+    body = lambda: " ".join(rnd.choices(WORDS, k=12))
+    notice = "本网站的所有内容未经许可不得转载"
+    rows = [(k, "\n".join([body(), body(), "All rights reserved.", "}", notice if k < 6 else body(), "Summary" if k < 20 else body(), body(), body()])) for k in range(60)]
+    kept = {r["doc_id"]: r["dropped_lines"] for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {k: [] if k == 0 else [2, 4] if k < 6 else [2] for k in range(60)}
+
+
 def test_quality_rules(spark):
     clean = " ".join(f"w{k}" for k in range(100))
     rows = [(1, clean), (2, "one two"), (3, None), (4, "again and again we say this " * 20), (5, clean + " w1 w2 w3 w4 w5")]
