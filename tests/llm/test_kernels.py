@@ -81,6 +81,14 @@ def test_guess_cost_and_spans():
     assert secret_spans(None, ranks, 7) == secret_spans("", ranks, 7) == []
 
 
+def test_value_that_a_key_format_covers_in_part():
+    # The credentials below are made up for this test.
+    for value in ("Tr0ub4dor-horse9!xK#2vLq", "zQ!0123456789abcdef?Kw"):
+        text = f'password = "{value}"'
+        assert value in [text[a:b] for a, kind, b, _ in secret_spans(text, {}, 7) if kind == "value"]
+    assert [kind for _, kind, _, _ in secret_spans("token=abcdefghijkl12", {}, 7)] == ["assign"]
+
+
 def test_license_with_changed_words():
     index = LicenseIndex(TEMPLATES)
     text = "Notes.\n" + TEMPLATES[0][1].replace("free of charge", "gratis").replace("merge, ", "merge now and ") + " End."

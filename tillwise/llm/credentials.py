@@ -85,7 +85,7 @@ def secret_spans(text: str | None, ranks: dict[str, int], least: float) -> list[
     costs = {}
     for m in CONTEXT.finditer(text):
         start, end = m.span(m.lastindex)
-        if any(a < end and start < b for a, _, b in found):
+        if any(a <= start and end <= b for a, _, b in found):
             continue
         cost = guess_cost(text[start:end], ranks)
         if cost >= least:
