@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillwise.llm.contamination import contamination, is_contaminated
+from tillwise.llm.credentials import common_words
 from tillwise.llm.line_templates import drop_recurring_lines
 from tillwise.llm.packing import pack, sequence_pieces
 from tillwise.llm.repeated_bytes import remove_repeated
@@ -125,6 +126,12 @@ def test_short_lines_and_lines_without_spaces(spark):
     assert kept == {k: [] if k == 0 else [2, 4] if k < 6 else [2] for k in range(60)}
 
 
+def test_common_words_leave_out_credentials_and_copies(spark):
+    # The credentials below are made up for this test.
+    rows = [(f"note {k}: the password is required, pwd: zqxwvkjp",) for k in range(12)] + [("copied wording",)] * 30 + [("passwd = 'unseen words' rare",), (None,)]
+    assert list(common_words(spark.createDataFrame(rows, "text string"))) == ["note", "password", "pwd", "required", "the"]
+
+
 def test_quality_rules(spark):
     clean = " ".join(f"w{k}" for k in range(100))
     rows = [(1, clean), (2, "one two"), (3, None), (4, "again and again we say this " * 20), (5, clean + " w1 w2 w3 w4 w5")]

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX_KEY = re.compile(r"[0-9a-f]{16,}")
-#: A name that announces a credential, an assignment sign, and the value in quotes or up to white space.
-CONTEXT = re.compile(
-    r"""(?:passw(?:or)?d|passphrase|pwd|secret|token|credential|(?:api|access|private)[_-]?key)s?["']?[ \t]*(?::=|=>|[:=])[ \t]*"""
-    r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']+))""", re.ASCII | re.IGNORECASE)
+#: A name that announces a credential, and an assignment sign.
+NAME = r"""(?:passw(?:or)?d|passphrase|pwd|secret|token|credential|(?:api|access|private)[_-]?key)s?["']?[ \t]*(?::=|=>|[:=])[ \t]*"""
+#: The same with the value in quotes or up to white space.
+CONTEXT = re.compile(NAME + r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']+))""", re.ASCII | re.IGNORECASE)
 DATES = re.compile(r"(?:19|20)\d\d(?:([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d", re.ASCII)
 #: Rows of a keyboard; keys in the same place of neighbouring rows are neighbours too.
 KEYBOARD = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
@@ -94,10 +94,21 @@ def secret_spans(text: str | None, ranks: dict[str, int], least: float) -> list[
     return [(start, kinds[kind], end, costs.get((start, kind, end))) for start, kind, end in sorted([*found, *costs])]
 
 
-def common_words(docs: DataFrame, text_col: str = "text", most: int = 20_000) -> dict[str, int]:
-    """The ``most`` most frequent words of all texts (3 to 16 letters) by rank from 1; ties by spelling."""
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(rf"(?<!\p{{L}})\p{{L}}{{3,{WORD_LETTERS}}}+(?!\p{{L}})"), 0)).alias("word"))
-    top = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "word").limit(most)
+def common_words(docs: DataFrame, text_col: str = "text", most: int = 20_000, min_texts: int = 10) -> dict[str, int]:
+    """The words (3 to 16 letters) found in most texts, by rank from 1; ties by spelling.
+
+    Copies of a text count once, and values that follow a credential name do not count, so a
+    leaked password does not become a common word. Words in fewer than ``min_texts`` different
+    texts have no rank, however small the table is.
+    """
+    # An opening quote without its partner belongs to the value too.
+    values = rf"""(?i)({NAME})(?:"[^"\n]+"|'[^'\n]+'|["']?[^\s"']+)"""
+    prose = F.lower(F.regexp_replace(text_col, values, "$1 "))
+    words = F.array_distinct(F.regexp_extract_all(prose, F.lit(rf"(?<!\p{{L}})\p{{L}}{{3,{WORD_LETTERS}}}+(?!\p{{L}})"), F.lit(0)))
+    # One string takes less room in the shuffle than an array of words.
+    texts = docs.select(F.xxhash64(text_col).alias("text_hash"), F.array_join(words, " ").alias("words")).dropDuplicates(["text_hash"])
+    counted = texts.select(F.explode(F.split("words", " ")).alias("word")).filter("word <> ''").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    top = counted.filter(F.col("n") >= min_texts).orderBy(F.desc("n"), "word").limit(most)
     return {r["word"]: k for k, r in enumerate(top.collect(), 1)}
 
 
