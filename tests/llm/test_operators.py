@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillwise.llm import repeated_bytes
 from tillwise.llm.contamination import contamination, is_contaminated
 from tillwise.llm.credentials import common_words
 from tillwise.llm.line_templates import drop_recurring_lines
@@ -56,6 +57,20 @@ def test_repeated_bytes(docs, rows):
     assert Counter((r["doc_id"], bytes(r["kept"])) for r in remove_repeated(docs, length=length).collect()) == expected
 
 
+def test_many_variants_around_one_anchor(spark, monkeypatch):
+    rnd, length, most, sort = random.Random(10), 30, 2000, repeated_bytes.shared_starts
+    passage = " ".join(rnd.choices(WORDS, k=30))
+    texts = [passage[: (at := rnd.randrange(len(passage)))] + f"<{k}>" + passage[at:] for k in range(200)]
+
+    def bounded(segments, length):
+        assert segments.groupby("key")["bytes"].agg(lambda b: sum(map(len, b))).max() <= most
+        return sort(segments, length)
+
+    monkeypatch.setattr(repeated_bytes, "SORT_BYTES", most)
+    monkeypatch.setattr(repeated_bytes, "shared_starts", bounded)
+    test_repeated_bytes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), list(enumerate(texts)))
+
+
 def test_packing_and_token_files(spark, docs, rows, tmp_path):
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     tokenizer = Tokenizer.from_file(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -74,12 +75,37 @@ def shared_starts(segments: pd.DataFrame, length: int) -> pd.DataFrame:
     return pd.DataFrame({"key": segments["key"].to_numpy()[own], "variant": segments["variant"].to_numpy()[own], "low": within[low], "high": within[high]})
 
 
+def counted_starts(segments: DataFrame, length: int) -> DataFrame:
+    """The result of ``shared_starts`` for any number of segments around one anchor.
+
+    Every string becomes a row with its distance from the anchor and a 128-bit hash of its bytes.
+    Equal strings meet in a count, so no task gathers the segments of an anchor.
+    """
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, variant, copies, size, lead, data in zip(*(c.to_pylist() for c in batch.columns)):
+                hashes = [blake2b(data[k : k + length], digest_size=16).digest() for k in range(size)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x] * size, pa.int64()) for x in (key, variant, copies)] + [pa.array(range(size), pa.int64()), pa.array(range(lead, lead - size, -1), pa.int64()), pa.array(hashes, pa.binary())],
+                    ["key", "variant", "copies", "within", "distance", "string"])
+
+    each = segments.select("key", "variant", "copies", "size", "lead", "bytes").mapInArrow(
+        strings, "key long, variant long, copies long, within long, distance long, string binary")
+    each, same = saved(each, "strings"), ["key", "distance", "string"]
+    again = each.groupBy(*same).agg(F.sum("copies").alias("n")).filter("n > 1").select(*same)
+    places = each.join(saved(again, "strings"), same).groupBy("key", "variant").agg(F.array_sort(F.collect_list("within")).alias("at"))
+    lows = F.filter("at", lambda x: ~F.array_contains("at", x - 1))
+    highs = F.filter("at", lambda x: ~F.array_contains("at", x + 1))
+    return places.select("key", "variant", F.explode(F.arrays_zip(lows.alias("low"), highs.alias("high"))).alias("run")).select("key", "variant", "run.low", "run.high")
+
+
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
     """Stretches of texts (``id``, ``text_hash``, ``spans``) covered by repeated strings of ``length`` bytes.
 
     Only stretches with an anchor that occurs again are looked at further. Identical
     stretches are counted, never gathered; of the different ones around an anchor, one
-    copy each goes to a suffix sort.
+    copy each goes to a suffix sort. If those of one anchor are too many for a sort, their strings are counted.
     """
     text, key = F.coalesce(F.col(text_col), F.lit("")), ["id", "text_hash"]
     kind = docs.schema[id_col].dataType.simpleString()
@@ -105,9 +131,15 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     cut = long_texts.join(wanted, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))).select("bytes", F.explode("each").alias("s"))
     part = F.substring("bytes", (F.col("s.start") + 1).cast("int"), (F.col("s.size") + length - 1).cast("int"))
     segments = saved(cut.select("s.key", "s.variant", "s.copies", "s.size", "s.lead", part.alias("bytes")), "segments")
+    sizes = segments.groupBy("key").agg(F.sum(F.octet_length("bytes")).alias("n"))
+    large = saved(sizes.filter(F.col("n") > SORT_BYTES).select("key"), "segments")
+    small = segments.join(large, "key", "left_anti")
     total = segments.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    blocks = segments.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(total // SORT_BYTES + 1)))
-    runs = saved(blocks.groupBy("block").applyInPandas(lambda s: shared_starts(s, length), "key long, variant long, low long, high long"), "segments")
+    blocks = small.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(total // SORT_BYTES + 1)))
+    runs = blocks.groupBy("block").applyInPandas(lambda s: shared_starts(s, length), "key long, variant long, low long, high long")
+    if not large.isEmpty():
+        runs = runs.unionByName(counted_starts(segments.join(large, "key", "left_semi"), length))
+    runs = saved(runs, "segments")
 
     span = lambda low, high: F.struct((F.col("start") + low).alias("start"), (F.col("start") + high + length).alias("end"))
     hits = again.filter("alike").select(*key, span(F.lit(0), F.col("size") - 1).alias("span")).unionAll(
