@@ -95,3 +95,14 @@ def test_license_with_changed_words():
     (name, coverage, start, end), = index.find(text, 0.8)
     assert (name, text[start:].startswith("Permission is"), text[:end].endswith("of the Software")) == ("MIT", True, True) and 0.9 < coverage < 1
     assert index.find(None, 0.8) == index.find("the of and to", 0.8) == []
+
+
+def test_related_licenses_keep_their_names():
+    index = LicenseIndex(TEMPLATES)
+    for name, text in TEMPLATES:
+        assert [f[0] for f in index.find(f"Notes. {text} End.", 0.8)] == [name], text
+    header = ("This program is free software; you can redistribute it and/or modify\ndnl it under the terms of the GNU {}General Public\ndnl License as published by "
+              "the Free Software Foundation; either version {}\ndnl of the License, or (at your option) any later version.")
+    for kind, version, name in (("", "2", "GPL-2.0"), ("", "3", "GPL-3.0"), ("Lesser ", "2.1", "LGPL-2.1"), ("Lesser ", "3", "LGPL-3.0"), ("Affero ", "3", "AGPL-3.0")):
+        assert [f[0] for f in index.find(header.format(kind, version), 0.8)] == [name]
+    assert index.find("Licensed under the Sample License.", 0.8) == index.find("Licensed under CC BY 3.0.", 0.8) == []
