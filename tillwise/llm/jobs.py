@@ -1,4 +1,4 @@
-"""Jobs over the ``documents`` table: each applies one operator to every row and returns compact results."""
+"""Jobs over the ``documents`` and ``pages`` tables: each applies one operator to every row and returns compact results."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.collocations import collocations
 from tillwise.llm.contamination import contamination, is_contaminated
 from tillwise.llm.credentials import common_words, secrets
 from tillwise.llm.licenses import licenses
 from tillwise.llm.line_templates import drop_recurring_lines
 from tillwise.llm.packing import pack, sequence_pieces
+from tillwise.llm.page_text import page_text
 from tillwise.llm.repeated_bytes import remove_repeated
 from tillwise.llm.repetition import repetition
 from tillwise.llm.sharding import assign_shards
@@ -102,3 +104,14 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = remove_repeated(documents(spark, data_dir))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return pages.select("page_id", "url", page_text(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def corpus_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of 2 to 5 words of each language."""
+    return collocations(documents(spark, data_dir))
