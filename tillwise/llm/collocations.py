@@ -22,10 +22,13 @@ RELATION = "block long, lang string, places binary, items binary, firsts array<{
 
 
 def relation(block: int, lang: str | None, places: np.ndarray, items: np.ndarray, firsts: pa.Array, seconds: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    """One row: the occurrences of a block sorted by place, and its different items with their counts."""
+    """One row: the occurrences of a block sorted by place, and its different items with their counts.
+
+    Places are stored as steps from one to the next, which compress well.
+    """
     one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
     return pa.RecordBatch.from_arrays(
-        [pa.array([block], pa.int64()), pa.array([lang], pa.string()), pa.array([places.astype(np.int32).tobytes()], pa.binary()),
+        [pa.array([block], pa.int64()), pa.array([lang], pa.string()), pa.array([np.diff(places, prepend=0).astype(np.int32).tobytes()], pa.binary()),
          pa.array([items.astype(np.int32).tobytes()], pa.binary()), one(firsts), one(seconds), one(pa.array(counts, pa.int64()))],
         ["block", "lang", "places", "items", "firsts", "seconds", "counts"])
 
@@ -90,6 +93,7 @@ def longer_relations(relations: DataFrame, frequent: DataFrame) -> DataFrame:
             for k in range(batch.num_rows):
                 block, lang, places, items, item, ids = (batch[c][k] for c in range(6))
                 places, items = (np.frombuffer(x.as_buffer(), np.int32) for x in (places, items))
+                places = np.cumsum(places)
                 item, ids = item.values.to_numpy(), ids.values.to_numpy()
                 number = np.full(max(items.max(), item.max()) + 1, -1, np.int32)
                 number[item] = np.arange(len(item))
@@ -112,14 +116,17 @@ def phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max
     """
     relations, levels, totals = saved(word_relations(docs, text_col, lang_col), "occurrences"), [], None
     while True:
-        zipped = F.explode(F.arrays_zip(F.sequence(F.lit(0), F.size("counts") - 1).alias("item"), "firsts", "seconds", "counts"))
-        filled = relations.filter(F.size("counts") > 0)
-        items = filled.select("block", "lang", zipped.alias("x")).select("block", "lang", F.col("x.item").alias("item"), F.col("x.firsts").alias("first"), F.col("x.seconds").alias("second"), F.col("x.counts").alias("n"))
+        each = F.explode(F.arrays_zip(F.sequence(F.lit(0), F.size("counts") - 1).alias("item"), "firsts", "seconds", "counts"))
+        items = relations.filter(F.size("counts") > 0).select("block", "lang", each.alias("x")).select(
+            "block", "lang", F.col("x.item").alias("item"), F.col("x.firsts").alias("first"), F.col("x.seconds").alias("second"), F.col("x.counts").alias("n"))
         if totals is None:
             totals = saved(items.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
-        same = ["lang", "first"] if not levels else ["lang", "first", "second"]
-        counted = items.groupBy(*same).agg(F.sum("n").alias("a")).filter(F.col("a") >= min_count)
-        frequent = saved(counted.select(*same, "a", F.monotonically_increasing_id().alias("id")), "phrases")
+        # A block has a phrase once, so even the commonest phrase is a small part of a task's rows.
+        same = Window.partitionBy(*(["first", "second"] if levels else ["lang", "first"]))
+        counted = items.withColumn("id", F.monotonically_increasing_id()).select(
+            "block", "lang", "item", "first", "second", F.min("id").over(same).alias("id"), F.sum("n").over(same).alias("a"))
+        found = saved(counted.filter(F.col("a") >= min_count), "phrases")
+        frequent = found.select("id", "lang", "first", "second", "a").distinct()
         if not levels:
             none = F.array().cast("array<long>")
             levels.append(saved(frequent.select("id", "lang", F.col("first").cast("string").alias("phrase"), "a", F.lit(None).cast("long").alias("first"),
@@ -133,7 +140,7 @@ def phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max
                 F.concat(F.col("_first.heads"), F.array("_first.a")).alias("heads"), F.concat(F.array("_second.a"), F.col("_second.tails")).alias("tails")), "phrases"))
         if len(levels) == max_words:
             return totals, levels
-        relations = saved(longer_relations(relations, items.join(frequent.select(*same, "id"), same).select("block", "item", "id")), "occurrences")
+        relations = saved(longer_relations(relations, found), "occurrences")
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_words: int = 5, min_count: int = 100, top: int = 2000) -> DataFrame:

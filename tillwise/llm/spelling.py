@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.scratch import saved
 
 #: Different words that a task counts before it hands them on, and letters that one scan holds.
-WORDS_AT_ONCE, LETTERS_AT_ONCE = 1_000_000, 2_000_000
+WORDS_AT_ONCE, LETTERS_AT_ONCE = 200_000, 2_000_000
 #: Letters that the words of one group may differ in. A group is so bounded by the alphabet, not by the corpus.
 FREE_LETTERS = 4
 LETTERS = bytes(range(ord("a"), ord("z") + 1)) + bytes(range(0xC0, 0x100))
