@@ -100,10 +100,14 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document is removed as 400-byte strings that occur more than once."""
+    """Every document without the 400-byte strings that occur more than once, and how much was removed.
+
+    A cut may split a character; ``text`` shows its rest as U+FFFD, while ``kept_sha256`` is of the exact bytes.
+    """
     kept = remove_repeated(documents(spark, data_dir))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
-    return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
