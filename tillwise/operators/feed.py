@@ -59,10 +59,10 @@ REPEAT_CHUNK = 10_000
 def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
     """Expand each row ``count_col`` times (restores per-input-row output).
 
-    Large counts are cut into chunks that are dealt out before they are expanded, so
-    the copies of one row are written by many tasks.
+    Large counts are cut into chunks that are dealt out by line and chunk before they are
+    expanded, so the copies of one row are written by many tasks.
     """
     count = F.col(count_col).cast("long")
     chunks = df.filter(count > 0).withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), count, F.lit(REPEAT_CHUNK).cast("long"))))
     last = F.least(count, F.col("_from") + REPEAT_CHUNK - 1)
-    return chunks.repartition("_from", *df.columns[:1]).withColumn("_rep", F.explode(F.sequence("_from", last))).drop("_rep", "_from")
+    return chunks.repartition("_from", "src_file", "src_line").withColumn("_rep", F.explode(F.sequence("_from", last))).drop("_rep", "_from")

@@ -260,7 +260,7 @@ def issue_samples(all_hits: DataFrame, per_group: int = 10) -> DataFrame:
         for severity in ("error", "warning"):
             top = all_hits.filter((F.col("table_name") == table) & (F.col("severity") == severity)).orderBy(*order).limit(per_group)
             picked = top if picked is None else picked.unionByName(top)
-    expanded = repeat_rows(picked, "n")
+    expanded = repeat_rows(picked.withColumn("n", F.least("n", F.lit(per_group).cast("long"))), "n")
     w = Window.partitionBy("table_name", "severity").orderBy(*order)
     ranked = expanded.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= per_group)
     message = F.format_string("%s failed rule %s (%s)", F.col("field"), F.col("issue_type"), F.col("severity"))
