@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.scratch import saved
 
 #: Words of one occurrence relation, unless a single piece of text has more.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 500_000
 #: Text is cut into pieces at these characters, and pieces into words at spaces and tabs.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 ENDS_TO_STOPS = bytes.maketrans(PIECE_ENDS, b"." * len(PIECE_ENDS))
@@ -53,7 +53,7 @@ def word_relations(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
             items = codes[places] - 1
             done += 1
             size[lang] = 0
-            return relation((TaskContext.get().partitionId() << 32) + done, lang, places, items, pa.array(words, pa.binary()),
+            return relation((TaskContext.get().partitionId() << 12) + done, lang, places, items, pa.array(words, pa.binary()),
                             pa.nulls(len(words), pa.binary()), np.bincount(items, minlength=len(words)))
 
         for batch in batches:
@@ -70,7 +70,7 @@ def word_relations(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
                 size[lang] += len(words)
                 if size[lang] >= BLOCK_WORDS:
                     yield close(lang)
-                elif sum(size.values()) >= 4 * BLOCK_WORDS:
+                elif sum(size.values()) >= 3 * BLOCK_WORDS:
                     yield close(max(size, key=size.__getitem__))
         for lang in list(held):
             yield close(lang)
@@ -122,21 +122,27 @@ def phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max
         if totals is None:
             totals = saved(items.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
         # A block has a phrase once, so even the commonest phrase is a small part of a task's rows.
-        same = Window.partitionBy(*(["first", "second"] if levels else ["lang", "first"]))
-        counted = items.withColumn("id", F.monotonically_increasing_id()).select(
-            "block", "lang", "item", "first", "second", F.min("id").over(same).alias("id"), F.sum("n").over(same).alias("a"))
-        found = saved(counted.filter(F.col("a") >= min_count), "phrases")
-        frequent = found.select("id", "lang", "first", "second", "a").distinct()
+        if levels:
+            same = Window.partitionBy("first", "second")
+            counted = items.select("block", "item", "first", "second", F.min("block").over(same).alias("_block"), F.min_by("item", "block").over(same).alias("_item"), F.sum("n").over(same).alias("a"))
+            number = F.shiftleft("_block", 31) + F.col("_item")
+        else:
+            same = Window.partitionBy("lang", "first")
+            counted = items.withColumn("row", F.monotonically_increasing_id()).select(
+                "block", "item", "lang", "first", F.min("row").over(same).alias("_row"), F.sum("n").over(same).alias("a"))
+            number = F.col("_row")
+        found = saved(counted.filter(F.col("a") >= min_count).withColumn("id", number), "phrases")
+        frequent = found.drop("block", "item").distinct()
         if not levels:
             none = F.array().cast("array<long>")
             levels.append(saved(frequent.select("id", "lang", F.col("first").cast("string").alias("phrase"), "a", F.lit(None).cast("long").alias("first"),
                                                 F.lit(None).cast("long").alias("second"), none.alias("heads"), none.alias("tails")), "phrases"))
         else:
-            part = lambda name: levels[-1].select(F.col("id").alias(name), F.struct("phrase", "a", "heads", "tails").alias(f"_{name}"))
+            part = lambda name: levels[-1].select(F.col("id").alias(name), F.struct("lang", "phrase", "a", "heads", "tails").alias(f"_{name}"))
             last_word = F.substring_index(F.col("_second.phrase"), " ", -1)
             both = frequent.join(part("first"), "first").join(part("second"), "second")
             levels.append(saved(both.select(
-                "id", "lang", F.concat_ws(" ", F.col("_first.phrase"), last_word).alias("phrase"), "a", "first", "second",
+                "id", F.col("_first.lang").alias("lang"), F.concat_ws(" ", F.col("_first.phrase"), last_word).alias("phrase"), "a", "first", "second",
                 F.concat(F.col("_first.heads"), F.array("_first.a")).alias("heads"), F.concat(F.array("_second.a"), F.col("_second.tails")).alias("tails")), "phrases"))
         if len(levels) == max_words:
             return totals, levels
