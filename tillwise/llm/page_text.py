@@ -59,6 +59,7 @@ class PageLines(HTMLParser):
         self.stack, self.open = [Element("", None)], defaultdict(int)
         self.text: list[str] = []
         self.tags = self.linked = 0
+        self.muted = 0  # open furniture inside a line, such as scripts and buttons
 
     def updatepos(self, i: int, j: int) -> int:
         """Line numbers, which the parser would count here, are not needed."""
@@ -73,7 +74,9 @@ class PageLines(HTMLParser):
 
     def close_to(self, at: int) -> None:
         while len(self.stack) > at:
-            self.open[self.stack.pop().tag] -= 1
+            element = self.stack.pop()
+            self.open[element.tag] -= 1
+            self.muted -= element.furniture and element.tag not in BLOCKS
 
     def end_open(self, kinds: set[str], within: set[str]) -> None:
         """Ends the innermost open element of ``kinds``, unless one of ``within`` lies inside it."""
@@ -120,7 +123,9 @@ class PageLines(HTMLParser):
             for element in self.stack:
                 if element.tag == "form":
                     element.furniture = False
-        self.stack.append(Element(tag, self.stack[-1], self.is_furniture(tag, attrs)))
+        furniture = self.is_furniture(tag, attrs)
+        self.muted += furniture and tag not in BLOCKS
+        self.stack.append(Element(tag, self.stack[-1], furniture))
         self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -137,6 +142,8 @@ class PageLines(HTMLParser):
             self.close_to(at)
 
     def handle_data(self, data: str) -> None:
+        if self.muted:
+            return
         self.text.append(data)
         if self.open["a"]:
             self.linked += len(data.strip())
