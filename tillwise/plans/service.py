@@ -175,7 +175,7 @@ class Reader:
 
 def forecast_job(jobs: DataFrame, job_id: str) -> dict:
     """Job record lookup by id."""
-    row = jobs.filter(F.col("model_id") == job_id).first()
+    row = jobs.filter(F.col("job_id") == job_id).first()
     if row is None:
         raise NotFound(f"no forecast job {job_id}")
     return row.asDict()
