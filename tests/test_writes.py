@@ -255,16 +255,6 @@ def test_grants_are_added_once_and_only_for_known_parents(spark, sf01):
     assert once.filter((F.col("user_id") == user) & (F.col("store_id") == store)).count() == 1
 
 
-def test_first_available_source(spark, sf01):
-    from tillwise.sources.tables import first_available
-
-    empty = tempfile.mkdtemp(prefix="empty-src-") + "/t"
-    spark.createDataFrame([], "Store bigint, Sales int").write.parquet(empty)
-    got = first_available(spark, [("/no/such/path", {"store_id": "x"}), (empty, {"store_id": "Store"}),
-                                  (f"{sf01}/sales_feed.parquet", {"store_id": "Store", "sales": "Sales"})])
-    assert got.columns == ["store_id", "sales"] and got.count() > 0
-
-
 def test_registering_a_baseline_keeps_one_active_per_type(spark, sf01):
     before = tables.model_registry(spark, sf01)
     after = publication.active_registry(spark, sf01)

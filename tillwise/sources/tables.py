@@ -43,25 +43,3 @@ def model_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FORECAST_RESULTS)
-
-
-def first_available(spark: SparkSession, candidates: list[tuple[str, dict[str, str]]]) -> DataFrame:
-    """The first candidate table that exists and has rows, renamed to common column names.
-
-    Each candidate is a Parquet path with a mapping from the common column
-    name to the candidate's own column name (sources differ in dialect).
-    Existence is a file-system check; emptiness reads at most one row.
-    """
-    from pyspark.sql import functions as F
-
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    for path, mapping in candidates:
-        p = jvm_path(path)
-        if not p.getFileSystem(conf).exists(p):
-            continue
-        df = spark.read.parquet(path)
-        if df.isEmpty():
-            continue
-        return df.select(*[F.col(src).alias(name) for name, src in mapping.items()])
-    raise LookupError("none of the candidate sources exists with rows: " + ", ".join(p for p, _ in candidates))
