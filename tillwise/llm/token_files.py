@@ -62,7 +62,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
                 yield pa.RecordBatch.from_arrays(columns, [*PLACE, "bits", "checkpoints"])
 
     place = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in runs.select(*PLACE).schema)
-    blocks = runs.mapInArrow(code, f"{place}, bits binary, checkpoints array<long>").sortWithinPartitions("part", "part_start")
+    # Reading the runs back mixes their parts, so each part is brought together again: one file for each, named in their order.
+    parts = runs.agg(F.max("part")).first()[0]
+    blocks = runs.mapInArrow(code, f"{place}, bits binary, checkpoints array<long>")
+    blocks = blocks.repartitionById((parts or 0) + 1, "part").sortWithinPartitions("part_start")
     blocks.write.option("compression", "uncompressed").parquet(f"{path}/blocks")
 
 
