@@ -5,13 +5,14 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillwise.llm import repeated_bytes
 from tillwise.llm.contamination import contamination, is_contaminated
-from tillwise.llm.credentials import common_words
+from tillwise.llm.credentials import PLACEHOLDERS, common_words, secret_spans
 from tillwise.llm.line_templates import drop_recurring_lines
 from tillwise.llm.packing import pack, sequence_pieces
 from tillwise.llm.repeated_bytes import remove_repeated
@@ -144,7 +145,30 @@ def test_short_lines_and_lines_without_spaces(spark):
 def test_common_words_leave_out_credentials_and_copies(spark):
     # The credentials below are made up for this test.
     rows = [(f"note {k}: the password is required, pwd: zqxwvkjp",) for k in range(12)] + [("copied wording",)] * 30 + [("passwd = 'unseen words' rare",), (None,)]
-    assert list(common_words(spark.createDataFrame(rows, "text string"))) == ["note", "password", "pwd", "required", "the"]
+    ranks = common_words(spark.createDataFrame(rows, "text string"))
+    assert list(ranks) == [*PLACEHOLDERS, "note", "pwd", "the"] and list(common_words(spark.createDataFrame(rows, "text string"), most=2)) == [*PLACEHOLDERS, "note", "pwd"]
+
+
+def test_every_credential_value_has_a_cost():
+    # The credentials below are made up for this test.
+    text = "password = Tr0ub4dorHorse9xK and token: required, secret=\"q7!vZ#p2\""
+    ranks = {word: k for k, word in enumerate(PLACEHOLDERS, 1)}
+    spans = [(kind, text[start:end], cost is not None) for start, kind, end, cost in secret_spans(text, ranks, 7.0)]
+    assert spans == [("assign", "password = Tr0ub4dorHorse9xK", False), ("value", "Tr0ub4dorHorse9xK", True), ("value", "q7!vZ#p2", True)]
+
+
+def test_token_files_follow_the_documents(spark, tmp_path):
+    path, rnd = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", random.Random(3)
+    # Parts of very different size are read back in another order than they were written.
+    texts = [(k, " ".join(rnd.choices(WORDS, k=3 if k < 300 else 300))) for k in range(600)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_token_files(spark.createDataFrame(texts, "doc_id long, text string").repartition(7), str(tmp_path / "ids"), path, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted((tmp_path / "ids" / "blocks").glob("*.parquet"))
+    ids = [k for f in files for row in pq.read_table(f)["doc_ids"].to_pylist() for k in row]
+    assert len(files) > 2 and ids == list(range(600))
 
 
 def test_quality_rules(spark):

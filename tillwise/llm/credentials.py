@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.scratch import saved
+
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX_KEY = re.compile(r"[0-9a-f]{16,}")
@@ -20,6 +22,9 @@ CONTEXT = re.compile(NAME + r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']+))""", re.AS
 DATES = re.compile(r"(?:19|20)\d\d(?:([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d", re.ASCII)
 #: Rows of a keyboard; keys in the same place of neighbouring rows are neighbours too.
 KEYBOARD = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
+#: Words that stand in documents where a credential would.
+PLACEHOLDERS = ("password", "secret", "token", "changeme", "example", "required", "optional", "none", "null", "true", "false", "string", "value", "your",
+                "here", "test", "admin", "default", "hidden", "redacted", "placeholder", "undefined", "unknown", "empty", "missing", "invalid")
 #: Longest common word that is looked up.
 WORD_LETTERS = 16
 SPANS = "array<struct<start:int,kind:string,end:int,log10_guesses:double>>"
@@ -85,8 +90,6 @@ def secret_spans(text: str | None, ranks: dict[str, int], least: float) -> list[
     costs = {}
     for m in CONTEXT.finditer(text):
         start, end = m.span(m.lastindex)
-        if any(a <= start and end <= b for a, _, b in found):
-            continue
         cost = guess_cost(text[start:end], ranks)
         if cost >= least:
             costs[start, 3, end] = cost
@@ -99,7 +102,7 @@ def common_words(docs: DataFrame, text_col: str = "text", most: int = 20_000, mi
 
     Copies of a text count once, and values that follow a credential name do not count, so a
     leaked password does not become a common word. Words in fewer than ``min_texts`` different
-    texts have no rank, however small the table is.
+    texts have no rank, however small the table is. ``PLACEHOLDERS`` come first, whatever the texts hold.
     """
     # An opening quote without its partner belongs to the value too.
     values = rf"""(?i)({NAME})(?:"[^"\n]+"|'[^'\n]+'|["']?[^\s"']+)"""
@@ -108,17 +111,26 @@ def common_words(docs: DataFrame, text_col: str = "text", most: int = 20_000, mi
     # One string takes less room in the shuffle than an array of words.
     texts = docs.select(F.xxhash64(text_col).alias("text_hash"), F.array_join(words, " ").alias("words")).dropDuplicates(["text_hash"])
     counted = texts.select(F.explode(F.split("words", " ")).alias("word")).filter("word <> ''").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    top = counted.filter(F.col("n") >= min_texts).orderBy(F.desc("n"), "word").limit(most)
-    return {r["word"]: k for k, r in enumerate(top.collect(), 1)}
+    counted = saved(counted.filter((F.col("n") >= min_texts) & ~F.col("word").isin(*PLACEHOLDERS)), "word-texts")
+    # Only words that can be among the first reach the last sort; counts are grouped by eighths of a power of two.
+    level = F.floor(F.log2("n") * 8)
+    total = enough = 0
+    for step, words in sorted(counted.groupBy(level).count().collect(), reverse=True):
+        total, enough = total + words, step
+        if total >= most:
+            break
+    top = counted.filter(level >= enough).orderBy(F.desc("n"), "word").limit(most)
+    return {word: k for k, word in enumerate([*PLACEHOLDERS, *(r["word"] for r in top.collect())], 1)}
 
 
 def secrets(text: Column, ranks: dict[str, int], least: float = 7.0) -> Column:
     """An array of spans (``start``, ``kind``, ``end``, ``log10_guesses``) for a text column.
 
     Kinds: ``assign`` (a credential name with a value of 12 or more key characters, the span
-    covers both), ``access`` and ``hex`` (key formats), and ``value``: any other value that
+    covers both), ``access`` and ``hex`` (key formats), and ``value``: any value that
     follows a credential name and needs ``10 ** least`` guesses or more, so that plain words
-    and placeholders are left alone. Null and empty texts have no spans.
+    and placeholders are left alone. A value of a known format has both spans, the second with
+    its cost. Null and empty texts have no spans.
     """
 
     @F.pandas_udf(SPANS)
