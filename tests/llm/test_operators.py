@@ -14,7 +14,7 @@ from tillwise.llm import repeated_bytes
 from tillwise.llm.contamination import contamination, is_contaminated
 from tillwise.llm.credentials import PLACEHOLDERS, common_words, secret_spans
 from tillwise.llm.line_templates import drop_recurring_lines
-from tillwise.llm.packing import pack, sequence_pieces
+from tillwise.llm.packing import pack, sequence_pieces, token_runs
 from tillwise.llm.repeated_bytes import remove_repeated
 from tillwise.llm.repetition import repetition
 from tillwise.llm.sharding import assign_shards
@@ -90,6 +90,17 @@ def test_packing_and_token_files(spark, docs, rows, tmp_path):
     assert ids[0] is None and ids[1:] == sorted(ids[1:])
 
 
+def test_token_rows_stay_small_and_are_cut_together(spark):
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    docs = spark.range(0, 60, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.concat(F.lit("sigma tau "), F.col("id")), 500).alias("text"))
+    runs = token_runs(docs, path, 0, "doc_id", "text").select(F.octet_length("tokens").alias("size")).collect()
+    assert len(runs) > 5 and max(r["size"] for r in runs) < 100_000
+    encoder, joined = Tokenizer.from_file(path), defaultdict(bytes)
+    for p in sequence_pieces(pack(docs, path, 0, length=1024)).orderBy("doc_id", "start").collect():
+        joined[p["doc_id"]] += p["tokens"]
+    assert joined == {i: np.array([*encoder.encode(t, add_special_tokens=False).ids, 0], "<u4").tobytes() for i, t in docs.collect()}
+
+
 def test_contamination_in_one_and_many_blocks(spark, docs, rows):
     items = spark.createDataFrame([(1, " ".join(rows[3][1].upper().split()[:15])), (2, "rho"), (3, None), (4, ""), (None, "psi"), (None, None)], "item_id long, text string")
     one, many = (contamination(docs, items, window=6, block_bytes=b).select("doc_id", "contamination") for b in (1000, 20))
