@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillwise.llm.collocations import collocations
+from tillwise.llm.collocations import collocations, word_relations
 from tillwise.llm.page_text import main_text, page_text
 from tillwise.llm.spelling import near_words, one_edit_pairs, spelling_variants, word_counts
 
@@ -93,6 +93,16 @@ def test_collocations(spark):
     assert collocations(docs.limit(0)).count() == 0
 
 
+def test_occurrences_stay_in_small_rows(spark):
+    text = " ".join(f"harbour light {k}" for k in range(3000))
+    docs = spark.createDataFrame([(text, "en")], "text string, lang string")
+    rows = word_relations(docs, "text", "lang").select(F.octet_length("places").alias("places"), F.size("counts").alias("items")).collect()
+    assert sum(r["items"] for r in rows) == 3002 and sum(r["places"] for r in rows) == 4 * 9000
+    assert max(r["places"] for r in rows) < 20_000 and max(r["items"] for r in rows) < 5000
+    found = collocations(docs, min_count=100).select("phrase", "a", "l", "r", "n").collect()
+    assert list(map(tuple, found)) == [("harbour light", 3000, 3000, 3000, 9000)]
+
+
 LONG = "A fairly long sentence of an article that people came to read."
 PAGES = {
     "named furniture": (f"<nav><a>Home</a></nav><article><h1>T</h1><p>{LONG}<p>Ok.</article><div class='ad'>{LONG}</div><footer>{LONG}</footer>", f"T\n{LONG}\nOk."),
