@@ -34,3 +34,11 @@ def test_median_branch_reads_only_needed_columns(spark, data_root):
     rows = clean.clean_sales_rows(tables.sales_feed(spark, f"{data_root}/sf0.001"))
     plan = _plan(clean.store_medians(rows))
     assert "src_file" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_sales_rules_shuffle_the_feed_once(spark, data_root):
+    from tillwise.operators import quality
+    from tillwise.sources import tables
+
+    plan = _plan(quality.sales_hits(tables.sales_feed(spark, f"{data_root}/sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Customers" not in plan.split("Exchange hashpartitioning")[0]
