@@ -42,3 +42,12 @@ def test_sales_rules_shuffle_the_feed_once(spark, data_root):
 
     plan = _plan(quality.sales_hits(tables.sales_feed(spark, f"{data_root}/sf0.001")))
     assert plan.count("Exchange hashpartitioning") == 1 and "Customers" not in plan.split("Exchange hashpartitioning")[0]
+
+
+def test_cleaning_does_not_sort_the_feed_before_its_shuffle(spark, data_root):
+    from tillwise.operators import clean
+    from tillwise.sources import tables
+
+    plan = _plan(clean.normalize_sales(tables.sales_feed(spark, f"{data_root}/sf0.001")))
+    before_shuffle = plan.split("REPARTITION_BY_COL")[1].split("ReadSchema")[0]
+    assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
