@@ -51,3 +51,11 @@ def test_cleaning_does_not_sort_the_feed_before_its_shuffle(spark, data_root):
     plan = _plan(clean.normalize_sales(tables.sales_feed(spark, f"{data_root}/sf0.001")))
     before_shuffle = plan.split("REPARTITION_BY_COL")[1].split("ReadSchema")[0]
     assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_sales_lines_are_sorted_once_and_not_hashed(spark, data_root):
+    from tillwise.operators import quality
+    from tillwise.sources import tables
+
+    plan = _plan(quality.sales_hits(tables.sales_feed(spark, f"{data_root}/sf0.001")))
+    assert plan.count("Sort [") == 1 and "HashAggregate" not in plan
