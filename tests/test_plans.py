@@ -59,3 +59,12 @@ def test_sales_lines_are_sorted_once_and_not_hashed(spark, data_root):
 
     plan = _plan(quality.sales_hits(tables.sales_feed(spark, f"{data_root}/sf0.001")))
     assert plan.count("Sort [") == 1 and "HashAggregate" not in plan
+
+
+@pytest.mark.parametrize("job", [reads.weekly_yoy], ids=["weekly_yoy"])
+def test_cleaned_sales_are_shuffled_once(spark, data_root, job):
+    """A second use of the same rows is a reused shuffle in the plan that ran."""
+    rows = job(spark, f"{data_root}/sf0.001")
+    rows.collect()
+    plan = _plan(rows).split("== Initial Plan ==")[0]
+    assert plan.count("REPARTITION_BY_COL") - plan.count("ReusedExchange") <= 1
