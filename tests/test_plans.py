@@ -61,7 +61,7 @@ def test_sales_lines_are_sorted_once_and_not_hashed(spark, data_root):
     assert plan.count("Sort [") == 1 and "HashAggregate" not in plan
 
 
-@pytest.mark.parametrize("job", [reads.weekly_yoy], ids=["weekly_yoy"])
+@pytest.mark.parametrize("job", [reads.weekly_yoy, forecasting.baseline_forecast], ids=["weekly_yoy", "baseline_forecast"])
 def test_cleaned_sales_are_shuffled_once(spark, data_root, job):
     """A second use of the same rows is a reused shuffle in the plan that ran."""
     rows = job(spark, f"{data_root}/sf0.001")
