@@ -68,3 +68,9 @@ def test_cleaned_sales_are_shuffled_once(spark, data_root, job):
     rows.collect()
     plan = _plan(rows).split("== Initial Plan ==")[0]
     assert plan.count("REPARTITION_BY_COL") - plan.count("ReusedExchange") <= 1
+
+
+@pytest.mark.parametrize("job", [reads.mart_consistency, quality_jobs.constraint_violations], ids=["mart_consistency", "constraint_violations"])
+def test_checks_start_from_stored_sales(spark, data_root, job):
+    """Several checks go over the cleaned sales, so none of them cleans the feed again."""
+    assert "sales_feed.parquet" not in _plan(job(spark, f"{data_root}/sf0.001"))
