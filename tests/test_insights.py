@@ -79,6 +79,18 @@ def test_monthly_loads_keep_earlier_days(spark, odd):
     assert len(got) > 2 and {tuple(r)[:2]: tuple(r)[2:] for r in wh.read(staging.SALES).select(*clean.SALES_COLUMNS).collect()} == stored
 
 
+def test_monthly_runs_read_only_their_own_deliveries(spark, odd):
+    wh = Warehouse(spark, new_work_dir(spark, "monthly"))
+    feed = tables.sales_feed(spark, odd).filter("Store < 3").filter(F.col("received_at") < F.lit(dt.datetime(2013, 4, 1)))
+    months = monthly_loads.split_deliveries(wh, feed)
+    assert months == [dt.date(2013, m, 1) for m in (1, 2, 3)]
+    for month in months:
+        own = wh.read(monthly_loads.DELIVERIES, [f"{month:%Y-%m}"])
+        expected = feed.filter(F.date_format("received_at", "yyyy-MM-01") == month.isoformat())
+        assert own.columns == feed.columns and own.count() == expected.count() and own.exceptAll(expected).isEmpty()
+        assert all(f"_month={month:%Y-%m}/" in file for file in own.inputFiles())
+
+
 def test_failed_stage_stops_the_chain(spark, odd, monkeypatch):
     wh = Warehouse(spark, new_work_dir(spark, "nightly"))
     monkeypatch.setattr(loading, "refresh_marts", lambda *_: 1 / 0)
