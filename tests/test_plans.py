@@ -53,6 +53,11 @@ def test_cleaning_does_not_sort_the_feed_before_its_shuffle(spark, data_root):
     assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
 
 
+def test_cleaning_and_daily_figures_need_one_shuffle_and_sort(spark, data_root):
+    plan = _plan(marts.kpi_daily(spark, f"{data_root}/sf0.001"))
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_COL") == plan.count("Sort [") == 1
+
+
 def test_sales_lines_are_sorted_once_and_not_hashed(spark, data_root):
     from tillwise.operators import quality
     from tillwise.sources import tables
