@@ -79,3 +79,9 @@ def test_cleaned_sales_are_shuffled_once(spark, data_root, job):
 def test_checks_start_from_stored_sales(spark, data_root, job):
     """Several checks go over the cleaned sales, so none of them cleans the feed again."""
     assert "sales_feed.parquet" not in _plan(job(spark, f"{data_root}/sf0.001"))
+
+
+def test_report_checks_the_sales_lines_once(spark, data_root):
+    """Counting all rows is left; the rules themselves do not run again when the report is read."""
+    plan = _plan(quality_jobs.validation_report(spark, f"{data_root}/sf0.001"))
+    assert "Window" not in plan and "DayOfWeek" not in plan
