@@ -240,6 +240,17 @@ def test_publication_commits_together_and_reruns(spark, sf01):
     assert warnings.filter("is_active").count() == warnings.count() / 2
 
 
+def test_publication_stores_how_many_rows_each_store_has(spark, sf01):
+    """The later steps pick stores by this count instead of counting the history again."""
+    from tillwise.plans.forecasting import prepared
+
+    wh = _wh(spark)
+    publication.publish(wh, prepared(spark, sf01), tables.model_registry(spark, sf01))
+    history = spark.read.option("recursiveFileLookup", True).parquet(f"{wh.root}/history")
+    counted = history.groupBy("store_id").agg(F.count("*").alias("n"), F.min("_rows").alias("low"), F.max("_rows").alias("high"))
+    assert counted.count() > 0 and counted.filter("low <> n OR high <> n").count() == 0
+
+
 def test_grants_are_added_once_and_only_for_known_parents(spark, sf01):
     from tillwise.operators.access import grant_store_access
     from tillwise.plans import marts
