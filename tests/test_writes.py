@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.sql_check import rows_of
 from tillwise.operators import clean, kpis, quality
 from tillwise.plans import loading, publication
-from tillwise.sources import tables
+from tillwise.sources import csv_landing, tables
 from tillwise.sources.csv_landing import LandingError, land_sales_csv, land_store_csv
 from tillwise.sources.warehouse import CommitConflict, Warehouse
 
@@ -136,6 +136,26 @@ def test_landing_good_files(spark):
     assert rows[0]["date"] == dt.date(2015, 7, 31)
 
 
+def test_many_files_are_landed_a_portion_at_a_time(spark, monkeypatch):
+    """At most two files are listed at once; a fault in any portion keeps all of them out."""
+    monkeypatch.setattr(csv_landing, "PORTION_FILES", 2)
+    names = ["a/1.csv", "a/2.csv", "a/3.csv", "a/b/4.csv", "c/5.csv", "6.csv"]
+    root, wh, listed = _files({name: _clean_sales_text(k) for k, name in enumerate(names)}), _wh(spark), []
+    lines = csv_landing._lines
+    monkeypatch.setattr(csv_landing, "_lines", lambda wh, root, paths, columns: listed.append(
+        len(spark.read.option("recursiveFileLookup", True).text(paths).inputFiles())) or lines(wh, root, paths, columns))
+    got = land_sales_csv(wh, [root, root]).groupBy("src_file", "store").count().collect()
+    per_file = 2 * (_clean_sales_text().count("\n") - 1)
+    assert sorted(map(tuple, got)) == sorted((name, k, per_file) for k, name in enumerate(names))
+    assert max(listed) <= 2 and sum(listed) == 2 * len(names)
+    patterns = _files({"[1]*.csv": "x", "1.csv": "x", "{2}.csv": "x"})
+    assert [len(spark.read.text(paths).inputFiles()) for paths in csv_landing._portions(wh, patterns)] == [2, 1]
+    broken = _files({"x.csv": SALES_HEADER + "x,5,2015-07-31,5263,555,1,1,0,1\n"})
+    with pytest.raises(LandingError, match="x.csv line 2"):
+        land_sales_csv(wh, [root, broken])
+    assert wh.read("landed_sales").count() == per_file * len(names)
+
+
 @pytest.mark.parametrize("bad", [
     SALES_HEADER + "1,5,2015-07-31,52x3,555,1,1,0,1\n",
     SALES_HEADER + '1,5,2015-07-31,5263,555,1,1,"0,1\n',
